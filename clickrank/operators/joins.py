@@ -79,7 +79,8 @@ def lookup_join(
     """
     if has_at_most(lookup, broadcast_max_rows):
         return fact.join(F.broadcast(lookup), key, how)
-    hot = [] if fact_unique else hot_keys(fact, key, hot_min_rows, max_hot_keys)
+    # A stream cannot be counted up front; its micro-batches join as usual.
+    hot = [] if (fact_unique or fact.isStreaming) else hot_keys(fact, key, hot_min_rows, max_hot_keys)
     if not hot:
         return fact.join(lookup, key, how)
     is_hot = F.col(key).isin(hot)

@@ -29,6 +29,7 @@ def label_plays(
     catalogue: DataFrame,
     threshold: int = CLICK_THRESHOLD_SECONDS,
     keep: tuple[str, ...] = (),
+    catalogue_small: bool | None = None,
 ) -> DataFrame:
     """Label each identified play as click (1) or not (0) by its length.
 
@@ -42,7 +43,7 @@ def label_plays(
     """
     plays = known_members(actions).select("member_id", "parent_asset_id", "play_duration", *keep)
     videos = catalogue.select(F.col("id").alias("itemid"), F.col("asset_id").alias("parent_asset_id"))
-    matched = plays.join(bounded_broadcast(videos), "parent_asset_id")
+    matched = plays.join(bounded_broadcast(videos, small=catalogue_small), "parent_asset_id")
     return matched.select(
         F.col("member_id").cast("string").alias("uid"),
         F.col("itemid").cast("bigint").alias("itemid"),
@@ -55,41 +56,69 @@ def _slots() -> list:
     return [F.col(src).alias(slot) for slot, src in SLOT_SOURCES.items()]
 
 
-def attach_features(pairs: DataFrame, users: DataFrame, items: DataFrame, pairs_unique_uid: bool = False) -> DataFrame:
+def attach_features(
+    pairs: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    users_small: bool | None = None,
+    items_small: bool | None = None,
+) -> DataFrame:
     """Inner-join member and item features onto ``(uid, itemid, ...)`` rows.
 
     Pairs whose member or item has no usable profile drop; two item profiles
-    for one id give two rows.
+    for one id give two rows. ``users_small`` / ``items_small`` pass proven
+    size bounds of the profile tables.
     """
-    with_users = lookup_join(pairs, users, "uid", fact_unique=pairs_unique_uid)
-    return lookup_join(with_users, items, "itemid")
+    with_users = lookup_join(pairs, users, "uid", lookup_small=users_small)
+    return lookup_join(with_users, items, "itemid", lookup_small=items_small)
 
 
-def build_training_set(labelled: DataFrame, users: DataFrame, items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def build_training_set(
+    labelled: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    keep: tuple[str, ...] = (),
+    users_small: bool | None = None,
+    items_small: bool | None = None,
+) -> DataFrame:
     """Training rows: ``itemid, uid, label`` and the 18 slots for each labelled play.
 
     Plays with an unknown label drop, as do plays without usable profiles.
     Repeated plays stay separate rows.
     """
     rows = labelled.where(F.col("click").isNotNull()).withColumnRenamed("click", "label")
-    joined = attach_features(rows, users, items)
+    joined = attach_features(rows, users, items, users_small, items_small)
     return joined.select(*keep, "itemid", "uid", "label", *_slots())
 
 
-def build_candidate_features(lists: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def build_candidate_features(
+    lists: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    users_small: bool | None = None,
+    items_small: bool | None = None,
+) -> DataFrame:
     """Candidate rows: ``itemid, uid`` and the 18 slots for each stored candidate.
 
     Lists join member profiles before they are exploded: both sides then
     hold one row per member, so a member with a huge list cannot skew the
     join. Items join after the explode.
     """
-    with_users = lookup_join(lists.where(F.col("itemlist").isNotNull()), users, "uid", fact_unique=True)
+    with_users = lookup_join(
+        lists.where(F.col("itemlist").isNotNull()), users, "uid", fact_unique=True, lookup_small=users_small
+    )
     pairs = with_users.select("*", F.explode("itemlist").alias("itemid")).drop("itemlist")
-    joined = lookup_join(pairs, items, "itemid")
+    joined = lookup_join(pairs, items, "itemid", lookup_small=items_small)
     return joined.select("itemid", "uid", *_slots())
 
 
-def enrich_candidates_strict(lists: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+def enrich_candidates_strict(
+    lists: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    users_small: bool | None = None,
+    items_small: bool | None = None,
+) -> DataFrame:
     """Like :func:`build_candidate_features`, but a candidate without a usable
     member or item profile fails the job, naming its uid and itemid.
 
@@ -98,7 +127,8 @@ def enrich_candidates_strict(lists: DataFrame, users: DataFrame, items: DataFram
     pairs = explode_candidates(lists.where(F.col("itemlist").isNotNull()))
     users_m = users.withColumn("_user_found", F.lit(True))
     items_m = items.withColumn("_item_found", F.lit(True))
-    joined = lookup_join(lookup_join(pairs, users_m, "uid", how="left"), items_m, "itemid", how="left")
+    with_users = lookup_join(pairs, users_m, "uid", how="left", lookup_small=users_small)
+    joined = lookup_join(with_users, items_m, "itemid", how="left", lookup_small=items_small)
     missing = F.col("_user_found").isNull() | F.col("_item_found").isNull()
     message = F.concat(
         F.lit("candidate without a usable profile: uid="),

@@ -27,14 +27,36 @@ HOT_KEY_MIN_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least the cluster's parallelism.
+
+    A table stored as a few unsplittable files scans in a few tasks, and
+    every map-side stage after it (decoding, broadcast joins, model passes)
+    would run at that width. Such an input is redistributed round-robin
+    once; an input that already scans in enough splits is left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven within ``max_rows``."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is proven within ``max_rows``.
+
+    ``small`` passes a bound the caller has already proven (for example
+    from the row count of the table ``df`` filters), skipping the check.
+    """
+    if small is None:
+        small = has_at_most(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def hot_keys(
@@ -71,13 +93,17 @@ def lookup_join(
     hot_min_rows: int = HOT_KEY_MIN_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
     fact_unique: bool = False,
+    lookup_small: bool | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` with ``lookup`` on ``key`` without a hot-key straggler.
 
     ``how`` is ``inner`` or ``left`` (fact rows kept). Set ``fact_unique``
     when the fact side has one row per key, which rules out hot keys.
+    ``lookup_small`` passes an already proven size bound of the lookup side.
     """
-    if has_at_most(lookup, broadcast_max_rows):
+    if lookup_small is None:
+        lookup_small = has_at_most(lookup, broadcast_max_rows)
+    if lookup_small:
         return fact.join(F.broadcast(lookup), key, how)
     # A stream cannot be counted up front; its micro-batches join as usual.
     hot = [] if (fact_unique or fact.isStreaming) else hot_keys(fact, key, hot_min_rows, max_hot_keys)

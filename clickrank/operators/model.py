@@ -68,13 +68,16 @@ def train_click_model(
     """Fit the click model on labelled feature rows.
 
     Empty input, a single label class or a NULL feature raise
-    :class:`TrainingDataError` before any fitting. The assembled vectors are
-    persisted (memory, spilling to disk) only for the fit and then released.
+    :class:`TrainingDataError` before any fitting. The check and the fit
+    read one persisted copy (memory, spilling to disk) of the label and
+    slots, so the joins behind the training rows run once; the assembled
+    vectors are persisted for MLlib's passes. Both are released afterwards.
     """
-    check_training_rows(training, label, slots)
-    vectors = assemble_features(training.select(F.col(label).cast("double").alias("label"), *slots), slots)
-    vectors = vectors.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training.select(F.col(label).cast("double").alias("label"), *slots).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = None
     try:
+        check_training_rows(rows, "label", slots)
+        vectors = assemble_features(rows, slots).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
         lr = LogisticRegression(
             maxIter=max_iter,
             tol=tol,
@@ -86,7 +89,9 @@ def train_click_model(
         )
         return lr.fit(vectors)
     finally:
-        vectors.unpersist()
+        if vectors is not None:
+            vectors.unpersist()
+        rows.unpersist()
 
 
 def coefficients(model: LogisticRegressionModel) -> list[float]:

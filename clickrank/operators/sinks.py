@@ -34,14 +34,16 @@ def unique_keys(update: DataFrame, key: str = "row_key") -> DataFrame:
     ).drop("_copies")
 
 
-def merge_cells(target: DataFrame, update: DataFrame, key: str = "row_key") -> DataFrame:
+def merge_cells(target: DataFrame, update: DataFrame, key: str = "row_key", update_unique: bool = False) -> DataFrame:
     """Upsert ``update`` into ``target`` on ``key``.
 
     Result: one row per key of either side; the update's non-NULL cells win.
     Cells only the target has keep their value; cells only the update has
-    are NULL for untouched rows. Keys match exactly.
+    are NULL for untouched rows. Keys match exactly. A key repeated in the
+    update fails the job, unless ``update_unique`` states that the update
+    was built by grouping on the key (unique by construction).
     """
-    upd = unique_keys(update, key)
+    upd = update if update_unique else unique_keys(update, key)
     t_cells = [c for c in target.columns if c != key]
     u_cells = [c for c in upd.columns if c != key]
     t = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in t_cells])
@@ -101,13 +103,14 @@ def salt_keys(table: DataFrame, run_millis: int, parts: list[str], keep_source:
 
 
 def write_keyed(df: DataFrame, path: str, key: str = "row_key") -> DataFrame:
-    """Write a keyed table sorted by key (range partitioned), return it read back.
+    """Write a keyed table with each file sorted by key; return it read back.
 
-    Sorted files carry tight per-row-group key statistics, so key-range scans
-    and lookups read only the row groups that can match. Fails if ``path``
-    already exists.
+    Sorted files carry tight per-row-group key statistics, so key-range
+    scans and lookups skip the row groups that cannot match. Sorting within
+    each task's output avoids a global range shuffle of the table. Fails if
+    ``path`` already exists.
     """
-    df.orderBy(key).write.mode("errorifexists").parquet(path)
+    df.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -3,8 +3,9 @@
 ``JobInputs`` reads the six tables from one folder (``<name>.parquet``
 each) and derives the shared intermediate frames lazily: decoded profiles,
 parsed candidate lists, labelled plays, training rows and candidate rows.
-Nothing here runs a Spark job until an action does, except the size checks
-that decide whether a lookup side may be broadcast.
+Nothing here runs a Spark job until an action does, except one size check
+per lookup table (its stored row count, a bound on any filter of it) that
+decides whether it may be broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import features as feat
+from clickrank.operators.joins import BROADCAST_MAX_ROWS, has_at_most, spread
 from clickrank.schemas import CLICK_THRESHOLD_SECONDS
 from clickrank.sources.candidates import ParsedLists, parse_list_cells
 from clickrank.sources.profiles import Decoded, decode_item_profiles, decode_user_profiles
@@ -29,9 +31,16 @@ class JobInputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def small(self, name: str) -> bool:
+        """Whether table ``name`` (and so any filter of it) may be broadcast."""
+        cache = self.__dict__.setdefault("_small", {})
+        if name not in cache:
+            cache[name] = has_at_most(self.table(name), BROADCAST_MAX_ROWS)
+        return cache[name]
+
     @cached_property
     def actions(self) -> DataFrame:
-        return self.table("user_action")
+        return spread(self.table("user_action"))
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -54,17 +63,32 @@ class JobInputs:
         return self.item_decoding.usable
 
     def candidate_parsing(self, strategy: str = "als") -> ParsedLists:
-        return parse_list_cells(self.table("recall_history"), strategy)
+        return parse_list_cells(spread(self.table("recall_history")), strategy)
 
     @cached_property
     def candidate_lists(self) -> DataFrame:
         return self.candidate_parsing("als").lists
 
     def labelled(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return feat.label_plays(self.actions, self.catalogue, self.threshold, keep=keep)
+        return feat.label_plays(
+            self.actions, self.catalogue, self.threshold, keep=keep, catalogue_small=self.small("video_content")
+        )
 
     def training(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return feat.build_training_set(self.labelled(keep), self.users, self.items, keep=keep)
+        return feat.build_training_set(
+            self.labelled(keep),
+            self.users,
+            self.items,
+            keep=keep,
+            users_small=self.small("user_profile"),
+            items_small=self.small("item_profile"),
+        )
 
     def candidates(self) -> DataFrame:
-        return feat.build_candidate_features(self.candidate_lists, self.users, self.items)
+        return feat.build_candidate_features(
+            self.candidate_lists,
+            self.users,
+            self.items,
+            users_small=self.small("user_profile"),
+            items_small=self.small("item_profile"),
+        )

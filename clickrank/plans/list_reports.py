@@ -90,10 +90,10 @@ def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = JobInputs(spark, data_dir)
     lists = inp.candidate_lists.where(F.col("itemlist").isNotNull())
     users = inp.users.select("uid", F.lit(True).alias("_user"))
-    with_user = lookup_join(lists, users, "uid", how="left", fact_unique=True)
+    with_user = lookup_join(lists, users, "uid", how="left", fact_unique=True, lookup_small=inp.small("user_profile"))
     elements = with_user.select("uid", "_user", F.explode("itemlist").alias("itemid"))
     profiles_per_item = inp.items.groupBy("itemid").agg(F.count(F.lit(1)).alias("_profiles"))
-    matched = lookup_join(elements, profiles_per_item, "itemid", how="left")
+    matched = lookup_join(elements, profiles_per_item, "itemid", how="left", lookup_small=inp.small("item_profile"))
     per_member = matched.groupBy("uid").agg(
         F.count("_profiles").cast("int").alias("items_usable"),
         F.coalesce(F.sum(F.when(F.col("_user"), F.col("_profiles"))), F.lit(0)).cast("bigint").alias("scored"),

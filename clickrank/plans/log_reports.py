@@ -281,7 +281,9 @@ def click_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inp = JobInputs(spark, data_dir)
     rows = inp.labelled().where(F.col("click").isNotNull())
-    matched = lookup_join(rows, inp.items.select("itemid", "category_id"), "itemid")
+    matched = lookup_join(
+        rows, inp.items.select("itemid", "category_id"), "itemid", lookup_small=inp.small("item_profile")
+    )
     return matched.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count(F.when(F.col("click") == 1, 1)).alias("clicks"),

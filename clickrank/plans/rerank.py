@@ -139,7 +139,9 @@ def inspect_candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_candidates_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rows; fails naming a candidate whose member or item lacks a usable profile."""
     inp = JobInputs(spark, data_dir)
-    return _enrich_strict(inp.candidate_lists, inp.users, inp.items).select("itemid", "uid")
+    return _enrich_strict(
+        inp.candidate_lists, inp.users, inp.items, inp.small("user_profile"), inp.small("item_profile")
+    ).select("itemid", "uid")
 
 
 def _fit(inp: JobInputs, max_iter: int = 1):
@@ -209,7 +211,8 @@ def publish_ranked_lists(
         lists = ranking.ordered_item_lists(scored)
     else:
         lists = ranking.positioned_item_lists(ranking.top_k_per_user(scored, k))
-    merged = sinks.merge_cells(inp.table("recall_result"), sinks.list_cells(lists, "after_lr"))
+    # The lists are grouped by member, so the update holds each key once.
+    merged = sinks.merge_cells(inp.table("recall_result"), sinks.list_cells(lists, "after_lr"), update_unique=True)
     out = output or new_location(spark, "recall_result")
     if quarantine:
         _quarantine(inp, out)

@@ -33,11 +33,20 @@ def assemble_features(df: DataFrame, slots: list[str] = FEATURE_SLOTS, output: s
     return VectorAssembler(inputCols=list(slots), outputCol=output, handleInvalid="error").transform(df)
 
 
-def check_training_rows(training: DataFrame, label: str = "label", slots: list[str] = FEATURE_SLOTS) -> dict:
-    """Count rows per class and NULL features in one pass; raise if unusable."""
+def _null_flag(slots: list[str]) -> Column:
     any_null = F.lit(False)
     for s in slots:
         any_null = any_null | F.col(s).isNull()
+    return any_null
+
+
+def check_training_rows(training: DataFrame, label: str = "label", slots: list[str] | None = FEATURE_SLOTS) -> dict:
+    """Count rows per class and NULL features in one pass; raise if unusable.
+
+    With ``slots=None`` the NULL check reads a precomputed boolean column
+    ``_null_feature`` instead of the slot columns.
+    """
+    any_null = F.col("_null_feature") if slots is None else _null_flag(slots)
     stats = training.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col(label) == 1, 1)).alias("positives"),
@@ -68,16 +77,20 @@ def train_click_model(
     """Fit the click model on labelled feature rows.
 
     Empty input, a single label class or a NULL feature raise
-    :class:`TrainingDataError` before any fitting. The check and the fit
-    read one persisted copy (memory, spilling to disk) of the label and
-    slots, so the joins behind the training rows run once; the assembled
-    vectors are persisted for MLlib's passes. Both are released afterwards.
+    :class:`TrainingDataError` before any fitting. The label, the assembled
+    vector and a NULL-feature flag are persisted (memory, spilling to disk)
+    in one pass that also runs the check, so the joins behind the training
+    rows run once; MLlib's passes then read that copy, which is released
+    afterwards.
     """
-    rows = training.select(F.col(label).cast("double").alias("label"), *slots).persist(StorageLevel.MEMORY_AND_DISK)
-    vectors = None
+    prepared = training.select(
+        F.col(label).cast("double").alias("label"), *slots, _null_flag(slots).alias("_null_feature")
+    )
+    assembler = VectorAssembler(inputCols=list(slots), outputCol="features", handleInvalid="keep")
+    vectors = assembler.transform(prepared).select("label", "features", "_null_feature")
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_training_rows(rows, "label", slots)
-        vectors = assemble_features(rows, slots).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+        check_training_rows(vectors, "label", None)
         lr = LogisticRegression(
             maxIter=max_iter,
             tol=tol,
@@ -89,9 +102,7 @@ def train_click_model(
         )
         return lr.fit(vectors)
     finally:
-        if vectors is not None:
-            vectors.unpersist()
-        rows.unpersist()
+        vectors.unpersist()
 
 
 def coefficients(model: LogisticRegressionModel) -> list[float]:

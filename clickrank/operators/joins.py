@@ -59,30 +59,44 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small:
     return F.broadcast(df) if small else df
 
 
-def hot_keys(
-    fact: DataFrame,
+def hot_keys_from_counts(
+    counts: DataFrame,
     key: str,
+    count: str,
     min_rows: int = HOT_KEY_MIN_ROWS,
     max_keys: int = MAX_HOT_KEYS,
 ) -> list:
-    """Key values of ``fact`` holding more than a fair share of rows.
+    """Hot key values from a table of per-key row counts.
 
     A key is hot when its count is at least ``min_rows`` and at least the
-    table's rows divided by the shuffle partition count. Counting is a
-    partially aggregated group-by on the key column alone.
+    total divided by the shuffle partition count. At most ``max_keys`` of
+    the heaviest keys are returned (a distributed top-n).
     """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("top")).first()
+    stats = counts.agg(F.sum(count).alias("total"), F.max(count).alias("top")).first()
     if stats is None or stats["top"] is None:
         return []
-    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     threshold = max(min_rows, -(-int(stats["total"]) // max(partitions, 1)))
     if stats["top"] < threshold:
         return []
-    rows = counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(max_keys).collect()
+    rows = counts.where(F.col(count) >= threshold).orderBy(F.desc(count)).limit(max_keys).collect()
     return [r[key] for r in rows]
 
 
+def hot_keys(
+    fact: DataFrame,
+    key: str,
+    min_rows: int = HOT_KEY_MIN_ROWS,
+    max_keys: int = MAX_HOT_KEYS,
+) -> list:
+    """Key values of ``fact`` holding more than a fair share of rows.
+
+    Counting is a partially aggregated group-by on the key column alone.
+    """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return hot_keys_from_counts(counts, key, "_n", min_rows, max_keys)
+
+
 def lookup_join(
     fact: DataFrame,
     lookup: DataFrame,

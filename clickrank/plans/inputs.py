@@ -15,7 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.operators import features as feat
-from clickrank.operators.joins import BROADCAST_MAX_ROWS, has_at_most, spread
+from pyspark.sql import functions as F
+
+from clickrank.operators.joins import BROADCAST_MAX_ROWS, has_at_most, hot_keys_from_counts, spread
 from clickrank.schemas import CLICK_THRESHOLD_SECONDS
 from clickrank.sources.candidates import ParsedLists, parse_list_cells
 from clickrank.sources.profiles import Decoded, decode_item_profiles, decode_user_profiles
@@ -69,6 +71,19 @@ class JobInputs:
     def candidate_lists(self) -> DataFrame:
         return self.candidate_parsing("als").lists
 
+    @cached_property
+    def hot_candidate_members(self) -> list:
+        """Members whose stored list alone exceeds a fair share of all candidates.
+
+        A member's scored rows are bounded by its list length (times the few
+        profiles an item id can have), so list lengths, read in one pass over
+        the list table, find the members whose ranking must be split.
+        """
+        sizes = self.candidate_lists.where(F.col("itemlist").isNotNull()).select(
+            "uid", F.size("itemlist").alias("_n")
+        )
+        return hot_keys_from_counts(sizes, "uid", "_n")
+
     def labelled(self, keep: tuple[str, ...] = ()) -> DataFrame:
         return feat.label_plays(
             self.actions, self.catalogue, self.threshold, keep=keep, catalogue_small=self.small("video_content")

@@ -170,7 +170,7 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scored candidates ranked per member (ties share a rank), written as a table."""
     inp = JobInputs(spark, data_dir)
-    ranked = ranking.rank_per_user(_scored_candidates(inp, _fit(inp)))
+    ranked = ranking.rank_per_user(_scored_candidates(inp, _fit(inp)), hot=inp.hot_candidate_members)
     out = output or new_location(spark, "ranked_candidates")
     return sinks.write_table(ranked.select("uid", "itemid", "noclick", "prediction", "rank"), out)
 
@@ -208,7 +208,7 @@ def publish_ranked_lists(
     model = _fit(inp, max_iter)
     scored = _scored_candidates(inp, model)
     if k is None:
-        lists = ranking.ordered_item_lists(scored)
+        lists = ranking.ordered_item_lists(scored, hot=inp.hot_candidate_members)
     else:
         lists = ranking.positioned_item_lists(ranking.top_k_per_user(scored, k))
     # The lists are grouped by member, so the update holds each key once.

@@ -117,7 +117,8 @@ def collect_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's scored candidates as one array, best first (ties by item id)."""
     inp = JobInputs(spark, data_dir)
     model = mdl.train_click_model(inp.training())
-    return ranking.ordered_item_lists(mdl.score_pairs(inp.candidates(), model, keep_margin=True))
+    scored = mdl.score_pairs(inp.candidates(), model, keep_margin=True)
+    return ranking.ordered_item_lists(scored, hot=inp.hot_candidate_members)
 
 
 COLLECT_ITEM_LISTS_SQL = q.RANKING_BASE + (

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from clickrank.operators import features as feat
 from clickrank.operators import model as mdl
 from clickrank.operators import ranking, sinks
+from clickrank.operators.joins import hot_keys_from_counts
 from clickrank.plans import sql_fragments as q
 from clickrank.plans.inputs import JobInputs
 from clickrank.schemas import ACTION_LOG, CANDIDATE_TABLE, CLICK_THRESHOLD_SECONDS
@@ -296,15 +297,19 @@ def stream_rerank_new_candidates(
     out, ckpt = _locations(spark, "published_stream", output, checkpoint)
     model = mdl.load_model(model_path) if model_path else mdl.train_click_model(inp.training())
     users, items = inp.users, inp.items
+    users_small, items_small = inp.small("user_profile"), inp.small("item_profile")
 
     # The stored table is the starting version; a restarted job keeps it.
     inp.table("recall_result").write.mode("ignore").parquet(f"{out}/batch_id=-1")
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        lists = parse_list_cells(batch, "als").lists
-        cands = feat.build_candidate_features(lists, users, items)
-        ordered = ranking.ordered_item_lists(mdl.score_pairs(cands, model, keep_margin=True))
+        lists = parse_list_cells(batch, "als").lists.persist()
+        sizes = lists.where(F.col("itemlist").isNotNull()).select("uid", F.size("itemlist").alias("_n"))
+        hot = hot_keys_from_counts(sizes, "uid", "_n")
+        cands = feat.build_candidate_features(lists, users, items, users_small, items_small)
+        ordered = ranking.ordered_item_lists(mdl.score_pairs(cands, model, keep_margin=True), hot=hot)
         write_upsert_batch(sinks.list_cells(ordered, "after_lr"), out, batch_id)
+        lists.unpersist()
 
     lists_stream = read_stream(spark, source or table_path(data_dir, "recall_history"), CANDIDATE_TABLE, max_files_per_trigger)
     _run(lists_stream.writeStream.foreachBatch(republish).option("checkpointLocation", ckpt))

@@ -72,6 +72,13 @@ def test_ordered_lists_do_not_depend_on_partitioning(spark):
     assert hot == [i for _, i in rows]
 
 
+def test_hot_member_list_split_matches_single_sort(spark):
+    df = skewed_pairs(spark).where(F.col("uid").isNotNull())
+    plain = {r.uid: r.itemlist for r in ranking.ordered_item_lists(df).collect()}
+    split = {r.uid: r.itemlist for r in ranking.ordered_item_lists(df, hot_min_rows=100, splits=8).collect()}
+    assert split == plain and len(split["hot"]) == 600
+
+
 def test_repeated_candidates_stay_adjacent(spark):
     df = spark.createDataFrame([("a", 7, 0.5), ("a", 7, 0.5), ("a", 2, 0.9)], "uid string, itemid bigint, margin double")
     assert ranking.ordered_item_lists(df).first().itemlist == [2, 7, 7]

@@ -18,7 +18,7 @@ UNSIGNED_DIGITS = r"^[0-9]+$"
 # A decimal number: digits with an optional fraction, or a bare fraction.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # One list element: an optionally signed integer with optional spaces around.
-LIST_ELEMENT = r"^ *[+-]?[0-9]+ *$"
+LIST_ELEMENT_TOKEN = r" *[+-]?[0-9]+ *"
 
 
 def _col(c) -> Column:
@@ -66,19 +66,24 @@ def is_list_cell(c) -> Column:
     """True when a list cell is well-formed and every element fits 64 bits.
 
     Well-formed: exactly the prefix, zero or more optionally signed integers
-    separated by commas (spaces allowed around each), then ``)``. The check
-    splits the body instead of matching one repeated regex group, which
-    would recurse once per element and overflow on long lists. NULL for an
-    absent cell.
+    separated by commas (spaces allowed around each), then ``)``. Each
+    element is replaced by a marker and the markers must then be separated
+    by single commas; this avoids a regex that repeats a group per element
+    (which recurses once per element and overflows on long lists) and keeps
+    the check inside generated code. Only a cell holding a run of 19 or more
+    digits needs the per-element range check. NULL for an absent cell.
     """
     cell = _col(c)
     body = _list_body(cell)
-    elements_ok = F.forall(
-        F.split(body, ","),
-        lambda x: x.rlike(LIST_ELEMENT) & F.trim(x).try_cast("bigint").isNotNull(),
-    )
+    marked = F.regexp_replace(body, LIST_ELEMENT_TOKEN, "#")
+    shape_ok = (body == F.lit("")) | (F.regexp_replace(marked, "#,", "") == F.lit("#"))
+    long_digits = body.rlike("[0-9]{19}")
+    fits = F.when(
+        long_digits,
+        F.forall(F.split(body, ","), lambda x: F.trim(x).try_cast("bigint").isNotNull()),
+    ).otherwise(F.lit(True))
     return F.when(cell.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(body.isNotNull() & ((body == F.lit("")) | elements_ok), F.lit(False))
+        F.coalesce(body.isNotNull() & shape_ok & fits, F.lit(False))
     )
 
 
@@ -90,7 +95,7 @@ def parse_list(c) -> Column:
     """
     cell = _col(c)
     body = _list_body(cell)
-    items = F.transform(F.split(body, ","), lambda x: F.trim(x).try_cast("bigint"))
+    items = F.split(F.regexp_replace(body, " ", ""), ",").try_cast("array<bigint>")
     return F.when(cell.isNull(), F.lit(None).cast("array<bigint>")).otherwise(
         F.when(body == F.lit(""), F.array().cast("array<bigint>")).otherwise(items)
     )
@@ -100,11 +105,7 @@ def format_list(c) -> Column:
     """Stored text of an id list: ``WrappedArray(12, 34)``; empty gives ``WrappedArray()``."""
     arr = _col(c)
     return F.when(arr.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(
-            F.lit(LIST_PREFIX),
-            F.array_join(F.transform(arr, lambda x: x.cast("string")), LIST_SEPARATOR),
-            F.lit(LIST_SUFFIX),
-        )
+        F.concat(F.lit(LIST_PREFIX), F.array_join(arr.cast("array<string>"), LIST_SEPARATOR), F.lit(LIST_SUFFIX))
     )
 
 

@@ -88,7 +88,7 @@ def top_k_per_user(scored: DataFrame, k: int = 3, score: str = "margin", key: st
 
 def _sorted_ids(score: str):
     pairs = F.collect_list(F.struct((-F.col(score)).alias("s"), F.col("itemid").alias("i")))
-    return F.transform(F.array_sort(pairs), lambda p: p["i"])
+    return F.array_sort(pairs).getField("i")
 
 
 def ordered_item_lists(
@@ -121,10 +121,7 @@ def ordered_item_lists(
     )
     joined = pieces.groupBy(key).agg(
         F.flatten(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct(F.col("_range").alias("r"), F.col("_piece").alias("p")))),
-                lambda x: x["p"],
-            )
+            F.array_sort(F.collect_list(F.struct(F.col("_range").alias("r"), F.col("_piece").alias("p")))).getField("p")
         ).alias("itemlist")
     )
     return cold.unionByName(joined)
@@ -133,7 +130,7 @@ def ordered_item_lists(
 def positioned_item_lists(rows: DataFrame, key: str = "uid") -> DataFrame:
     """One ``(uid, itemlist)`` row per member from rows carrying ``position``."""
     pairs = F.collect_list(F.struct(F.col("position").alias("p"), F.col("itemid").alias("i")))
-    return rows.groupBy(key).agg(F.transform(F.array_sort(pairs), lambda p: p["i"]).alias("itemlist"))
+    return rows.groupBy(key).agg(F.array_sort(pairs).getField("i").alias("itemlist"))
 
 
 def ascending_item_lists(pairs: DataFrame, key: str = "uid") -> DataFrame:

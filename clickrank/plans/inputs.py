@@ -31,7 +31,11 @@ class JobInputs:
         self.threshold = threshold
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """Table ``name``, read (and its footer checked) once per job."""
+        tables = self.__dict__.setdefault("_tables", {})
+        if name not in tables:
+            tables[name] = read_table(self.spark, self.data_dir, name)
+        return tables[name]
 
     def small(self, name: str) -> bool:
         """Whether table ``name`` (and so any filter of it) may be broadcast."""

@@ -30,21 +30,30 @@ class UndecodableProfile(ValueError):
 
 
 def _failed_columns(checks: list[tuple[str, Column]]) -> Column:
-    """Array of the column names whose decoded value is NULL."""
-    return F.filter(
-        F.array(*[F.when(v.isNull(), F.lit(name)) for name, v in checks]),
-        lambda x: x.isNotNull(),
-    )
+    """Array of the column names whose decoded value is NULL (empty when none).
+
+    Built with ``concat_ws`` (which skips NULLs) and ``split`` so that it
+    stays in generated code.
+    """
+    names = F.concat_ws(",", *[F.when(v.isNull(), F.lit(name)) for name, v in checks])
+    return F.when(names == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(names, ","))
+
+
+def _all_decoded(checks: list[tuple[str, Column]]) -> Column:
+    ok = F.lit(True)
+    for _, v in checks:
+        ok = ok & v.isNotNull()
+    return ok
 
 
 def _split(decoded: DataFrame, out_cols: list[str], strict: bool, source: str) -> Decoded:
-    usable = decoded.where(F.size("failed_columns") == 0).select(*out_cols)
-    quarantine = decoded.where(F.size("failed_columns") > 0).select("row_key", "failed_columns")
+    usable = decoded.where(F.col("_usable")).select(*out_cols)
+    quarantine = decoded.where(~F.col("_usable")).select("row_key", "failed_columns")
     if strict:
         # Lazy: the first unusable row fails whatever action reads the output.
         usable = decoded.where(
             F.when(
-                F.size("failed_columns") > 0,
+                ~F.col("_usable"),
                 F.raise_error(
                     F.concat(
                         F.lit(f"{source}: undecodable row_key="),
@@ -70,6 +79,7 @@ def decode_user_profiles(profiles: DataFrame, strict: bool = False) -> Decoded:
         F.col("row_key"),
         F.col("row_key").alias("uid"),
         *[v.alias(renamed.get(c, c)) for c, v in checks],
+        _all_decoded(checks).alias("_usable"),
         _failed_columns(checks).alias("failed_columns"),
     )
     out = ["uid"] + [renamed.get(c, c) for c in USER_PROFILE_CELLS]
@@ -90,6 +100,7 @@ def decode_item_profiles(profiles: DataFrame, strict: bool = False) -> Decoded:
     decoded = profiles.select(
         F.col("row_key"),
         *[v.alias(renamed.get(c, c)) for c, v in checks],
+        _all_decoded(checks).alias("_usable"),
         _failed_columns(checks).alias("failed_columns"),
     )
     out = ["itemid"] + [renamed.get(c, c) for c in ITEM_PROFILE_CELLS]

@@ -27,18 +27,26 @@ HOT_KEY_MIN_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 
+# Inputs scanning in at most this many splits may be redistributed; each
+# split holds at most one file-split's bytes, so this bounds what is moved.
+SPREAD_MAX_SOURCE_SPLITS = 16
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least the cluster's parallelism.
+    """``df`` spread over at least the cluster's parallelism, if it is small.
 
     A table stored as a few unsplittable files scans in a few tasks, and
     every map-side stage after it (decoding, broadcast joins, model passes)
-    would run at that width. Such an input is redistributed round-robin
-    once; an input that already scans in enough splits is left alone.
+    would run at that width. Such an input (at most
+    ``SPREAD_MAX_SOURCE_SPLITS`` splits) is redistributed round-robin once.
+    A large input already scans in many splits and is left alone, so this
+    never adds a shuffle of a big table.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    splits = df.rdd.getNumPartitions()
+    if splits <= SPREAD_MAX_SOURCE_SPLITS and splits * 2 <= target:
         return df.repartition(target)
     return df
 

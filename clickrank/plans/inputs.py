@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.operators import features as feat
 from pyspark.sql import functions as F
 
-from clickrank.operators.joins import BROADCAST_MAX_ROWS, has_at_most, hot_keys_from_counts, spread
-from clickrank.schemas import CLICK_THRESHOLD_SECONDS
+from clickrank.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_MIN_ROWS, has_at_most, hot_keys_from_counts, spread
+from clickrank.schemas import CLICK_THRESHOLD_SECONDS, LIST_PREFIX, LIST_SUFFIX
 from clickrank.sources.candidates import ParsedLists, parse_list_cells
 from clickrank.sources.profiles import Decoded, decode_item_profiles, decode_user_profiles
 from clickrank.sources.tables import read_table
@@ -82,7 +82,16 @@ class JobInputs:
         A member's scored rows are bounded by its list length (times the few
         profiles an item id can have), so list lengths, read in one pass over
         the list table, find the members whose ranking must be split.
+
+        First a cheaper bound: every id takes at least one digit and one
+        separator, so the longest stored cell caps any list's length. When
+        even that cap is below the hot threshold no member can be hot and the
+        lists need not be parsed for this.
         """
+        longest = self.table("recall_history").agg(F.max(F.length("als"))).first()[0] or 0
+        cap = (longest - len(LIST_PREFIX) - len(LIST_SUFFIX) + 1) // 2
+        if cap < HOT_KEY_MIN_ROWS:
+            return []
         sizes = self.candidate_lists.where(F.col("itemlist").isNotNull()).select(
             "uid", F.size("itemlist").alias("_n")
         )

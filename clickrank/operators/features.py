@@ -62,14 +62,16 @@ def attach_features(
     items: DataFrame,
     users_small: bool | None = None,
     items_small: bool | None = None,
+    hot_users: list | None = None,
 ) -> DataFrame:
     """Inner-join member and item features onto ``(uid, itemid, ...)`` rows.
 
     Pairs whose member or item has no usable profile drop; two item profiles
     for one id give two rows. ``users_small`` / ``items_small`` pass proven
-    size bounds of the profile tables.
+    size bounds of the profile tables and ``hot_users`` already counted hot
+    members.
     """
-    with_users = lookup_join(pairs, users, "uid", lookup_small=users_small)
+    with_users = lookup_join(pairs, users, "uid", lookup_small=users_small, hot=hot_users)
     return lookup_join(with_users, items, "itemid", lookup_small=items_small)
 
 
@@ -80,6 +82,7 @@ def build_training_set(
     keep: tuple[str, ...] = (),
     users_small: bool | None = None,
     items_small: bool | None = None,
+    hot_users: list | None = None,
 ) -> DataFrame:
     """Training rows: ``itemid, uid, label`` and the 18 slots for each labelled play.
 
@@ -87,7 +90,7 @@ def build_training_set(
     Repeated plays stay separate rows.
     """
     rows = labelled.where(F.col("click").isNotNull()).withColumnRenamed("click", "label")
-    joined = attach_features(rows, users, items, users_small, items_small)
+    joined = attach_features(rows, users, items, users_small, items_small, hot_users)
     return joined.select(*keep, "itemid", "uid", "label", *_slots())
 
 

@@ -116,19 +116,24 @@ def lookup_join(
     max_hot_keys: int = MAX_HOT_KEYS,
     fact_unique: bool = False,
     lookup_small: bool | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join ``fact`` with ``lookup`` on ``key`` without a hot-key straggler.
 
     ``how`` is ``inner`` or ``left`` (fact rows kept). Set ``fact_unique``
     when the fact side has one row per key, which rules out hot keys.
-    ``lookup_small`` passes an already proven size bound of the lookup side.
+    ``lookup_small`` passes an already proven size bound of the lookup side,
+    and ``hot`` the fact side's hot keys when the caller has counted them
+    more cheaply (the split only steers the plan; both paths give the same
+    rows).
     """
     if lookup_small is None:
         lookup_small = has_at_most(lookup, broadcast_max_rows)
     if lookup_small:
         return fact.join(F.broadcast(lookup), key, how)
     # A stream cannot be counted up front; its micro-batches join as usual.
-    hot = [] if (fact_unique or fact.isStreaming) else hot_keys(fact, key, hot_min_rows, max_hot_keys)
+    if hot is None:
+        hot = [] if (fact_unique or fact.isStreaming) else hot_keys(fact, key, hot_min_rows, max_hot_keys)
     if not hot:
         return fact.join(lookup, key, how)
     is_hot = F.col(key).isin(hot)

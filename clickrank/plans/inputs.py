@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.operators import features as feat
 from pyspark.sql import functions as F
 
-from clickrank.operators.joins import BROADCAST_MAX_ROWS, HOT_KEY_MIN_ROWS, has_at_most, hot_keys_from_counts, spread
+from clickrank.operators.joins import (
+    BROADCAST_MAX_ROWS,
+    HOT_KEY_MIN_ROWS,
+    has_at_most,
+    hot_keys,
+    hot_keys_from_counts,
+    spread,
+)
 from clickrank.schemas import CLICK_THRESHOLD_SECONDS, LIST_PREFIX, LIST_SUFFIX
 from clickrank.sources.candidates import ParsedLists, parse_list_cells
 from clickrank.sources.profiles import Decoded, decode_item_profiles, decode_user_profiles
@@ -102,14 +109,26 @@ class JobInputs:
             self.actions, self.catalogue, self.threshold, keep=keep, catalogue_small=self.small("video_content")
         )
 
+    @cached_property
+    def hot_play_members(self) -> list:
+        """Members holding more than a fair share of the play log.
+
+        Counted over the member column alone (a narrow, map-side combined
+        scan); only needed when member profiles are too large to broadcast.
+        """
+        members = self.actions.select(F.col("member_id").cast("string").alias("uid"))
+        return hot_keys(members, "uid")
+
     def training(self, keep: tuple[str, ...] = ()) -> DataFrame:
+        users_small = self.small("user_profile")
         return feat.build_training_set(
             self.labelled(keep),
             self.users,
             self.items,
             keep=keep,
-            users_small=self.small("user_profile"),
+            users_small=users_small,
             items_small=self.small("item_profile"),
+            hot_users=None if users_small else self.hot_play_members,
         )
 
     def candidates(self) -> DataFrame:

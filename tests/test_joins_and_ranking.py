@@ -87,3 +87,28 @@ def test_repeated_candidates_stay_adjacent(spark):
 def test_sort_by_user_is_text_order(spark):
     df = spark.createDataFrame([("2",), ("10",), ("100",), ("20",)], "uid string")
     assert [r.uid for r in ranking.sort_by_user(df).collect()] == ["10", "100", "2", "20"]
+
+
+def test_given_hot_keys_skip_counting_and_match(spark):
+    fact = skewed_pairs(spark)
+    lookup = spark.createDataFrame([("hot", 1)] + [(f"u{u}", u) for u in range(40)], "uid string, v int")
+    plain = sorted(map(tuple, fact.join(lookup, "uid").collect()), key=repr)
+    split = joins.lookup_join(fact, lookup, "uid", lookup_small=False, hot=["hot", "u3"])
+    assert sorted(map(tuple, split.collect()), key=repr) == plain
+
+
+def test_training_rows_same_without_broadcast(spark, small_dir):
+    from clickrank.operators import features as feat
+    from clickrank.plans.inputs import JobInputs
+
+    inp = JobInputs(spark, small_dir)
+    broadcast = inp.training()
+    shuffled = feat.build_training_set(
+        inp.labelled(), inp.users, inp.items, users_small=False, items_small=False, hot_users=inp.hot_play_members
+    )
+    forced_hot = feat.build_training_set(
+        inp.labelled(), inp.users, inp.items, users_small=False, items_small=False, hot_users=["700000001"]
+    )
+    expected = sorted(map(tuple, broadcast.collect()), key=repr)
+    assert sorted(map(tuple, shuffled.collect()), key=repr) == expected
+    assert sorted(map(tuple, forced_hot.collect()), key=repr) == expected

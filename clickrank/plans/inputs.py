@@ -32,10 +32,45 @@ from clickrank.sources.tables import read_table
 
 
 class JobInputs:
-    def __init__(self, spark: SparkSession, data_dir: str, threshold: int = CLICK_THRESHOLD_SECONDS):
+    """Input tables of one job run.
+
+    With ``cache_lookups`` the decoded profile tables, when proven small
+    enough to broadcast, are persisted so the training and candidate sides
+    decode them once; use the object as a context manager so they are
+    released when the job's writes are done.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        threshold: int = CLICK_THRESHOLD_SECONDS,
+        cache_lookups: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.threshold = threshold
+        self.cache_lookups = cache_lookups
+        self._persisted: list[DataFrame] = []
+
+    def __enter__(self) -> "JobInputs":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Unpersist what this object persisted."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
+    def _lookup(self, decoded: Decoded, table: str) -> Decoded:
+        if self.cache_lookups and self.small(table):
+            usable = decoded.usable.persist()
+            self._persisted.append(usable)
+            return Decoded(usable, decoded.quarantine)
+        return decoded
 
     def table(self, name: str) -> DataFrame:
         """Table ``name``, read (and its footer checked) once per job."""
@@ -61,11 +96,11 @@ class JobInputs:
 
     @cached_property
     def user_decoding(self) -> Decoded:
-        return decode_user_profiles(self.table("user_profile"))
+        return self._lookup(decode_user_profiles(self.table("user_profile")), "user_profile")
 
     @cached_property
     def item_decoding(self) -> Decoded:
-        return decode_item_profiles(self.table("item_profile"))
+        return self._lookup(decode_item_profiles(self.table("item_profile")), "item_profile")
 
     @property
     def users(self) -> DataFrame:

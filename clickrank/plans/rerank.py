@@ -169,10 +169,10 @@ def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scored candidates ranked per member (ties share a rank), written as a table."""
-    inp = JobInputs(spark, data_dir)
-    ranked = ranking.rank_per_user(_scored_candidates(inp, _fit(inp)), hot=inp.hot_candidate_members)
-    out = output or new_location(spark, "ranked_candidates")
-    return sinks.write_table(ranked.select("uid", "itemid", "noclick", "prediction", "rank"), out)
+    with JobInputs(spark, data_dir, cache_lookups=True) as inp:
+        ranked = ranking.rank_per_user(_scored_candidates(inp, _fit(inp)), hot=inp.hot_candidate_members)
+        out = output or new_location(spark, "ranked_candidates")
+        return sinks.write_table(ranked.select("uid", "itemid", "noclick", "prediction", "rank"), out)
 
 
 def top_k_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -204,19 +204,20 @@ def publish_ranked_lists(
     were. The merged table goes to ``output`` (a new location by default),
     never over the input.
     """
-    inp = JobInputs(spark, data_dir)
-    model = _fit(inp, max_iter)
-    scored = _scored_candidates(inp, model)
-    if k is None:
-        lists = ranking.ordered_item_lists(scored, hot=inp.hot_candidate_members)
-    else:
-        lists = ranking.positioned_item_lists(ranking.top_k_per_user(scored, k))
-    # The lists are grouped by member, so the update holds each key once.
-    merged = sinks.merge_cells(inp.table("recall_result"), sinks.list_cells(lists, "after_lr"), update_unique=True)
-    out = output or new_location(spark, "recall_result")
-    if quarantine:
-        _quarantine(inp, out)
-    return sinks.write_keyed(merged, out)
+    with JobInputs(spark, data_dir, cache_lookups=True) as inp:
+        model = _fit(inp, max_iter)
+        scored = _scored_candidates(inp, model)
+        if k is None:
+            lists = ranking.ordered_item_lists(scored, hot=inp.hot_candidate_members)
+        else:
+            lists = ranking.positioned_item_lists(ranking.top_k_per_user(scored, k))
+        # The lists are grouped by member, so the update holds each key once.
+        update = sinks.list_cells(lists, "after_lr")
+        merged = sinks.merge_cells(inp.table("recall_result"), update, update_unique=True)
+        out = output or new_location(spark, "recall_result")
+        if quarantine:
+            _quarantine(inp, out)
+        return sinks.write_keyed(merged, out)
 
 
 def offline_rerank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.cells import click_label
 from clickrank.operators.joins import bounded_broadcast, lookup_join
-from clickrank.schemas import CLICK_THRESHOLD_SECONDS, FEATURE_SLOTS, SLOT_SOURCES
+from clickrank.schemas import CLICK_THRESHOLD_SECONDS, SLOT_SOURCES
 from clickrank.sources.candidates import explode_candidates
 
 
@@ -143,6 +143,3 @@ def enrich_candidates_strict(
     checked = joined.where(F.when(missing, F.raise_error(message)).otherwise(F.lit(True)))
     return checked.select("itemid", "uid", *_slots())
 
-
-def feature_slot_names() -> list[str]:
-    return list(FEATURE_SLOTS)

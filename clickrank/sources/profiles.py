@@ -25,9 +25,6 @@ class Decoded(NamedTuple):
     quarantine: DataFrame
 
 
-class UndecodableProfile(ValueError):
-    """Strict decoding met a cell that does not decode."""
-
 
 def _failed_columns(checks: list[tuple[str, Column]]) -> Column:
     """Array of the column names whose decoded value is NULL (empty when none).

@@ -67,6 +67,9 @@ def validate_action_log(spark: SparkSession, data_dir: str, threshold: int = CLI
     log = inp.actions
     d = F.col("play_duration")
     delay = F.unix_micros("ingest_time") - F.unix_micros("action_time")
+    # Distinct catalogue codes are unique keys, so the left join keeps each row once.
+    assets = inp.catalogue.select(F.col("asset_id").alias("parent_asset_id")).distinct().withColumn("_known", F.lit(True))
+    flagged = log.join(bounded_broadcast(assets, small=inp.small("video_content")), "parent_asset_id", "left")
     checks = {
         "total": F.lit(True),
         "member_null": F.col("member_id").isNull(),
@@ -75,26 +78,20 @@ def validate_action_log(spark: SparkSession, data_dir: str, threshold: int = CLI
         "duration_negative": d < 0,
         "duration_over_day": d > 86_400,
         "duration_at_threshold": d == threshold,
+        "asset_unknown": F.col("_known").isNull(),
         "late": delay > 3_600 * MICROS_PER_SECOND,
     }
-    counts = log.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()])
+    counts = flagged.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()])
     stacked = counts.select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("rows")) for n in checks])).alias("c")
     ).select("c.check_name", "c.rows")
-    assets = inp.catalogue.select(F.col("asset_id").alias("parent_asset_id")).distinct()
-    unknown = (
-        log.select("parent_asset_id")
-        .join(bounded_broadcast(assets), "parent_asset_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("asset_unknown").alias("check_name"), "rows")
-    )
     repeated = (
         log.groupBy(*LOG_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows"))
         .select(F.lit("repeated").alias("check_name"), "rows")
     )
-    return stacked.unionByName(unknown).unionByName(repeated)
+    return stacked.unionByName(repeated)
 
 
 VALIDATE_ACTION_LOG_SQL = """

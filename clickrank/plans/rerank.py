@@ -283,19 +283,21 @@ def store_scored_pairs_salted(
 
 
 def ranking_hit_rate_at_3(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Share of members whose ``k`` best candidates include a video they clicked."""
-    inp = JobInputs(spark, data_dir)
-    training = inp.training()
-    top = ranking.top_k_per_user(_scored_candidates(inp, _fit(inp)), k).select("uid", "itemid")
-    clicked = training.where(F.col("label") == 1).select("uid", "itemid").distinct().withColumn("_hit", F.lit(1))
-    per_member = top.join(clicked, ["uid", "itemid"], "left").groupBy("uid").agg(F.max("_hit").alias("_hit"))
-    return per_member.agg(
-        F.count(F.lit(1)).alias("members"), F.count("_hit").alias("hits")
-    ).select(
-        "members",
-        "hits",
-        F.when(F.col("members") > 0, F.col("hits") / F.col("members")).alias("hit_rate"),
-    )
+    """Share of members whose ``k`` best candidates include a video they clicked.
+
+    The result is one row, computed within the job so that the decoded
+    profiles, read by both the training and the candidate side, are decoded
+    once and released afterwards.
+    """
+    with JobInputs(spark, data_dir, cache_lookups=True) as inp:
+        training = inp.training()
+        top = ranking.top_k_per_user(_scored_candidates(inp, _fit(inp)), k).select("uid", "itemid")
+        clicked = training.where(F.col("label") == 1).select("uid", "itemid").distinct().withColumn("_hit", F.lit(1))
+        per_member = top.join(clicked, ["uid", "itemid"], "left").groupBy("uid").agg(F.max("_hit").alias("_hit"))
+        row = per_member.agg(F.count(F.lit(1)).alias("members"), F.count("_hit").alias("hits")).first()
+    members, hits = row["members"], row["hits"]
+    rate = hits / members if members else None
+    return spark.createDataFrame([(members, hits, rate)], "members bigint, hits bigint, hit_rate double")
 
 
 RANKING_HIT_RATE_AT_3_SQL = q.RANKING_BASE + (

@@ -79,11 +79,28 @@ class JobInputs:
             tables[name] = read_table(self.spark, self.data_dir, name)
         return tables[name]
 
+    LOOKUP_TABLES = ("video_content", "user_profile", "item_profile")
+
     def small(self, name: str) -> bool:
-        """Whether table ``name`` (and so any filter of it) may be broadcast."""
+        """Whether table ``name`` (and so any filter of it) may be broadcast.
+
+        The lookup tables are checked together in one job: each contributes
+        at most ``BROADCAST_MAX_ROWS + 1`` rows to a union that is counted
+        per table.
+        """
         cache = self.__dict__.setdefault("_small", {})
         if name not in cache:
-            cache[name] = has_at_most(self.table(name), BROADCAST_MAX_ROWS)
+            names = [n for n in self.LOOKUP_TABLES if n not in cache] if name in self.LOOKUP_TABLES else [name]
+            if len(names) == 1:
+                cache[name] = has_at_most(self.table(name), BROADCAST_MAX_ROWS)
+            else:
+                parts = [self.table(n).limit(BROADCAST_MAX_ROWS + 1).select(F.lit(n).alias("_t")) for n in names]
+                union = parts[0]
+                for part in parts[1:]:
+                    union = union.unionByName(part)
+                counts = {r["_t"]: r["n"] for r in union.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+                for n in names:
+                    cache[n] = counts.get(n, 0) <= BROADCAST_MAX_ROWS
         return cache[name]
 
     @cached_property

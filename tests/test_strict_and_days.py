@@ -72,3 +72,27 @@ def test_training_rows_drop_anonymous_and_unlabelled(spark, small_dir):
     rows = rerank.build_training_set(spark, small_dir)
     assert rows.where(F.col("uid") == "-1").count() == 0
     assert rows.where(F.col("label").isNull()).count() == 0
+
+
+def test_member_filter_keeps_only_identified_members(spark):
+    import datetime
+
+    t = datetime.datetime(2026, 11, 1, tzinfo=datetime.timezone.utc)
+    log = spark.createDataFrame(
+        [(-1, "A", 300, t, t), (None, "A", 300, t, t), (0, "A", 300, t, t)],
+        "member_id bigint, parent_asset_id string, play_duration int, action_time timestamp, ingest_time timestamp",
+    )
+    assert [r.member_id for r in feat.known_members(log).collect()] == [0]
+    catalogue = spark.createDataFrame([(7, "A", "t"), (8, "A", "t2"), (9, "a", "t3")], "id bigint, asset_id string, title string")
+    labelled = sorted((r.uid, r.itemid, r.click) for r in feat.label_plays(log, catalogue).collect())
+    assert labelled == [("0", 7, 1), ("0", 8, 1)]
+
+
+def test_outputs_go_under_the_checkpoint_folder(spark, small_dir):
+    from clickrank.workspace import checkpoint_root, new_location
+
+    root = checkpoint_root(spark)
+    a, b = new_location(spark, "t"), new_location(spark, "t")
+    assert a.startswith(root.rstrip("/")) and a != b
+    published = rerank.offline_rerank(spark, small_dir)
+    assert root.rstrip("/").replace("file:", "") in published.inputFiles()[0].replace("file:", "")

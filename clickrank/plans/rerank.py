@@ -202,7 +202,10 @@ def publish_ranked_lists(
     Members with at least one scored candidate get their new list (all of
     it, or the best ``k``); other rows of the published table stay as they
     were. The merged table goes to ``output`` (a new location by default),
-    never over the input.
+    never over the input; rows set aside (malformed list cells, undecodable
+    profile rows) go to ``<output>-quarantine/``. The result depends only on
+    the inputs, so a run stopped part-way is simply run again into a fresh
+    location and yields the same table.
     """
     with JobInputs(spark, data_dir, cache_lookups=True) as inp:
         model = _fit(inp, max_iter)

@@ -96,3 +96,12 @@ def test_outputs_go_under_the_checkpoint_folder(spark, small_dir):
     assert a.startswith(root.rstrip("/")) and a != b
     published = rerank.offline_rerank(spark, small_dir)
     assert root.rstrip("/").replace("file:", "") in published.inputFiles()[0].replace("file:", "")
+
+
+def test_rerun_yields_the_same_published_table(spark, small_dir):
+    first = sorted(map(tuple, rerank.offline_rerank(spark, small_dir).collect()))
+    second = sorted(map(tuple, rerank.offline_rerank(spark, small_dir).collect()))
+    assert first == second
+    stored = {r.row_key: r.after_lr for r in spark.read.parquet(f"{small_dir}/recall_result.parquet").collect()}
+    merged = dict(first)
+    assert set(stored) <= set(merged)

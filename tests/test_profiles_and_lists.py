@@ -59,7 +59,7 @@ def test_item_decoding(spark):
     assert bad == {"x": ["row_key"], "8000": ["star"], "9000": ["duration"]}
 
 
-def test_assembled_reference_profile(spark):
+def test_assembled_sample_profile(spark):
     from clickrank.operators.features import attach_features
 
     u = decode_user_profiles(users(spark)).usable

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import time
 
@@ -34,8 +33,7 @@ def stream_dirs(small_dir):
     src = tempfile.mkdtemp(prefix="stream-src-")
     out = tempfile.mkdtemp(prefix="stream-out-")
     slices = split_log(small_dir, 4)
-    yield src, out, slices
-    shutil.rmtree(src, ignore_errors=True)
+    return src, out, slices
 
 
 def run_in_two_halves(job, spark, small_dir, stream_dirs, **kw):
@@ -110,3 +108,16 @@ def test_stream_rerank_equals_batch_rerank(spark, small_dir):
     got = sj.stream_rerank_new_candidates(spark, small_dir)
     expected = rerank.offline_rerank(spark, small_dir)
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_stream_rerank_restart_equals_batch(spark, small_dir):
+    src = tempfile.mkdtemp(prefix="stream-lists-")
+    out = tempfile.mkdtemp(prefix="stream-pub-")
+    table = pq.read_table(os.path.join(small_dir, "recall_history.parquet"))
+    half = table.num_rows // 2
+    write_part(src, table.slice(0, half), 0)
+    kw = dict(output=os.path.join(out, "t"), checkpoint=os.path.join(out, "c"), source=src, max_files_per_trigger=1)
+    sj.stream_rerank_new_candidates(spark, small_dir, **kw)
+    write_part(src, table.slice(half), 1)
+    got = sj.stream_rerank_new_candidates(spark, small_dir, **kw)
+    assert spark_rows(got) == spark_rows(rerank.offline_rerank(spark, small_dir))

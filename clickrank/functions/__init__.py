@@ -1,0 +1 @@
+"""Column expressions for stored cells, list text, keys, labels and UTC days."""

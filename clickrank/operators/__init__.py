@@ -1,0 +1 @@
+"""Table-level operators: joins, feature rows, the click model, ranking and merges."""

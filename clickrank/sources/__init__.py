@@ -1,0 +1 @@
+"""Reads: declared-schema tables, profile decoding, list parsing and keyed-table scans."""

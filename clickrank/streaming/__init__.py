@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpoints and restart-safe outputs."""

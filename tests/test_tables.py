@@ -36,7 +36,7 @@ def test_lossy_type_is_named(spark):
     with pytest.raises(SchemaMismatch, match="play_duration"):
         conform(df, ACTION_LOG)
     df2 = spark.createDataFrame(
-        [(1, "A", 5, T, T)],
+        [(1.0, "A", 5, T, T)],
         "member_id double, parent_asset_id string, play_duration int, action_time timestamp, ingest_time timestamp",
     )
     with pytest.raises(SchemaMismatch, match="member_id"):

@@ -129,3 +129,8 @@ def joined_words(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends:
     text = np.where(_IS_SPACE[data], np.uint8(0x20), data)[keep]
     offsets = np.concatenate([[0], np.cumsum(keep)])[bounds].astype(np.int32)
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(offsets.tobytes()), pa.py_buffer(text.tobytes()))
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes of a text with A-Z lower-cased, and nothing else."""
+    return _LOWER[data]

@@ -203,6 +203,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     return every.join(groups, "fingerprint").select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    All columns stay. Rows that share an id are one document and stay or go together;
+    rows without an id stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
+    return docs.join(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: shingles of three words, at most three differing bits."""
     return near_duplicate_groups(spark.read.parquet(table_path(data_dir, "documents")))

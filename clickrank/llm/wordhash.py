@@ -21,6 +21,8 @@ _BYTE_VALUES = _RNG.integers(1, 1 << 63, size=256, dtype=np.uint64) | np.uint64(
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything in ASCII but letters and digits.
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -68,8 +70,8 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return ranges_hash(words, starts, starts + size)
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string array into blocks of about ``BLOCK_BYTES``.
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string array into blocks of about ``size`` bytes.
 
     Yields the first and last-plus-one text number, the bytes of the block and
     the byte bounds of its texts. A text longer than a block is its own block;
@@ -86,19 +88,20 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, last, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
 
 
-def words_of(data: np.ndarray, bounds: np.ndarray, lower: bool = False):
+def words_of(data: np.ndarray, bounds: np.ndarray, lower: bool = False, gaps: np.ndarray = _IS_SPACE):
     """Words of a block: hashes, byte starts, byte ends, and each text's first word number.
 
-    ``lower`` lower-cases A-Z (and nothing else) before hashing.
+    ``lower`` lower-cases A-Z (and nothing else) before hashing; ``gaps`` says which
+    bytes part words.
     """
     space = np.ones(len(data) + 2, dtype=bool)
-    space[1:-1] = _IS_SPACE[data]
+    space[1:-1] = gaps[data]
     begins = space[:-1] & ~space[1:]  # at byte i: a word begins here unless it began in this text before
     begins = begins[: len(data)]
     inner = bounds[1:-1]

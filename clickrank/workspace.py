@@ -25,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickrank-"))
     return sc.getCheckpointDir()

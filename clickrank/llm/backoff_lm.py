@@ -71,8 +71,8 @@ def _vocabulary(docs: DataFrame, text: str, shards: int) -> tuple[int, int]:
             yield from exchange.count_rows(exchange.packed(0, shards, *found)).to_batches()
 
     def added(table: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in table["keys"].to_pylist()]))
-        tokens = sum(int(np.frombuffer(x, dtype=np.uint32).sum(dtype=np.int64)) for x in table["counts"].to_pylist())
+        keys = np.unique(np.concatenate([exchange.unpack_keys(x) for x in table["keys"].to_pylist()]))
+        tokens = sum(int(exchange.unpack(x, np.uint32).sum(dtype=np.int64)) for x in table["counts"].to_pylist())
         return pa.table({"tokens": pa.array([tokens], pa.int64()), "words": pa.array([len(keys)], pa.int64())})
 
     found = docs.select(text).mapInArrow(counted, exchange.COUNTS_SCHEMA).groupBy("bucket").applyInArrow(added, "tokens bigint, words bigint")
@@ -158,7 +158,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, strength: flo
         found = _Tokens(table["text"])
         grams = found.grams(order)
         keys = exchange.merged([np.unique(key) for _, key in grams])[0]
-        totals = exchange.joined(answers, "counts", np.uint32).astype(np.float64)
+        totals = exchange.answered(answers, "counts").astype(np.float64)
         automaton = _Automaton(grams, lambda distinct: totals[np.searchsorted(keys, distinct)], tokens, words, strength)
         real, bounds = found.place > 0, found.first
         summed = lambda values: np.add.reduceat(np.where(real, values, 0), bounds[:-1])

@@ -33,12 +33,31 @@ def shard_of(shards: int, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shards)).cast("int").alias("shard")
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array's lowest bytes, then the next ones: small numbers leave runs of zeros, which shuffles compress."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, dtype) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).reshape(-1)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys, as differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
 def packed(shard: int, buckets: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
     """Rows of ``COUNTS_SCHEMA`` for sorted distinct keys, one for each bucket that has any."""
     bounds = np.searchsorted(bucket_of(keys, buckets), np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(bounds)):
         part = slice(bounds[b], bounds[b + 1])
-        yield {"shard": shard, "bucket": int(b), "keys": keys[part].tobytes(), "counts": counts[part].astype(np.uint32).tobytes()}
+        yield {"shard": shard, "bucket": int(b), "keys": pack_keys(keys[part]), "counts": pack(counts[part].astype(np.uint32))}
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -70,7 +89,7 @@ def recurring(counts: DataFrame) -> DataFrame:
             again = keys[total[at[first : first + len(keys)]] > 1]
             first += len(keys)
             if len(again):
-                rows.append({"shard": shard, "bucket": bucket, "keys": again.tobytes(), "counts": b""})
+                rows.append({"shard": shard, "bucket": bucket, "keys": pack_keys(again), "counts": b""})
         return count_rows(rows)
 
     return counts.groupBy("bucket").applyInArrow(pick, COUNTS_SCHEMA)
@@ -86,7 +105,7 @@ def totals(counts: DataFrame) -> DataFrame:
         every, total, at = _totals(table)
         total, rows, first = np.minimum(total, 0xFFFFFFFF).astype(np.uint32), [], 0
         for shard, bucket, keys in zip(table["shard"].to_pylist(), table["bucket"].to_pylist(), every, strict=True):
-            rows.append({"shard": shard, "bucket": bucket, "keys": b"", "counts": total[at[first : first + len(keys)]].tobytes()})
+            rows.append({"shard": shard, "bucket": bucket, "keys": b"", "counts": pack(total[at[first : first + len(keys)]])})
             first += len(keys)
         return count_rows(rows)
 
@@ -94,13 +113,15 @@ def totals(counts: DataFrame) -> DataFrame:
 
 
 def _totals(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    keys = [np.frombuffer(x, dtype=np.uint64) for x in table["keys"].to_pylist()]
-    counts = [np.frombuffer(x, dtype=np.uint32) for x in table["counts"].to_pylist()]
+    keys = [unpack_keys(x) for x in table["keys"].to_pylist()]
+    counts = [unpack(x, np.uint32) for x in table["counts"].to_pylist()]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
     return keys, np.bincount(at, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64), at
 
 
-def joined(table: pa.Table, column: str, dtype) -> np.ndarray:
-    """The packed arrays of a shard's answers, put together in the order of their buckets."""
+def answered(table: pa.Table, column: str) -> np.ndarray:
+    """A shard's answers (``keys`` or ``counts``), put together in the order of their buckets."""
     rows = sorted(zip(table["bucket"].to_pylist(), table[column].to_pylist(), strict=True))
-    return np.concatenate([np.zeros(0, dtype=dtype), *(np.frombuffer(x, dtype=dtype) for _, x in rows)])
+    if column == "keys":
+        return np.concatenate([np.zeros(0, dtype=np.uint64), *(unpack_keys(x) for _, x in rows)])
+    return np.concatenate([np.zeros(0, dtype=np.uint32), *(unpack(x, np.uint32) for _, x in rows)])

@@ -97,13 +97,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     def candidates(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table) or not len(answers):
             return exchange.count_rows([])
-        again, found = exchange.joined(answers, "keys", np.uint64), []
+        again, found = exchange.answered(answers, "keys"), []
         for *_, w in windows_of(table):
             found.append(w.hashes()[_is_in(w.seeds()[0], again) & w.inside])
         return exchange.count_rows(exchange.packed(table["shard"][0].as_py(), shards, *exchange.merged(found)))
 
     def locate(table: pa.Table, answers: pa.Table) -> pa.Table:
-        confirmed = exchange.joined(answers, "keys", np.uint64)
+        confirmed = exchange.answered(answers, "keys")
         blocks = list(windows_of(table))
         numbers = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *(b[-1].words for b in blocks)]))
         automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)

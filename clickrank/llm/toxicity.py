@@ -22,7 +22,7 @@ from clickrank.sources.tables import table_path
 
 WINDOW, STRIDE = 32, 24
 #: Labelled texts of each class that training takes at most.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1200
 #: A word or beginning of words gets a vector of its own if three training texts and this share of them have it.
 KNOWN_SHARE = 0.004
 HIDDEN, WORD_SIZE = 8, 10
@@ -176,8 +176,11 @@ def train(texts: list[str], toxic: list[int], steps: int = STEPS, seed: int = 1)
     keys, at = np.unique(block.hashes, return_inverse=True)
     at = at.reshape(block.hashes.shape)
     owner = np.repeat(np.arange(len(texts)), np.diff(block.first))
-    pairs = np.unique((owner[:, None] * len(keys) + at[block.words]).ravel())
-    among = [np.bincount(pairs[label[pairs // len(keys)] == kind] % len(keys), minlength=len(keys)) for kind in (0, 1)]
+    among = np.zeros((2, len(keys)), dtype=np.int64)
+    for column in at.T:  # beginnings of one length at a time, to save memory
+        pairs = np.unique(owner * len(keys) + column[block.words])
+        for kind in (0, 1):
+            among[kind] += np.bincount(pairs[label[pairs // len(keys)] == kind] % len(keys), minlength=len(keys))
     known = (among[0] + among[1] >= max(3, KNOWN_SHARE * len(texts))) & (keys > 0)
     share = [(n + DOUBT) / (np.sum(label == kind) + 2 * DOUBT) for kind, n in enumerate(among)]
     odds = np.where(known, np.log(share[1] / share[0]), -9)[at].max(1)

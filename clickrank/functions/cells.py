@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from clickrank.schemas import LIST_PREFIX, LIST_SEPARATOR, LIST_SUFFIX
 
 # An integer cell after trimming spaces: optional sign, then digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # An item key after trimming spaces: digits only, leading zeros allowed.
-UNSIGNED_DIGITS = r"^[0-9]+$"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
 # A decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # One list element: an optionally signed integer with optional spaces around.
 LIST_ELEMENT_TOKEN = r" *[+-]?[0-9]+ *"
 
@@ -58,8 +58,7 @@ def _list_body(cell: Column) -> Column:
     """Text between ``WrappedArray(`` and the final ``)``; NULL unless both are there."""
     n = F.length(cell)
     framed = cell.startswith(LIST_PREFIX) & cell.endswith(LIST_SUFFIX) & (n >= len(LIST_PREFIX) + len(LIST_SUFFIX))
-    inner = F.substring(cell, len(LIST_PREFIX) + 1, 1 << 30)
-    return F.when(framed, inner.substr(F.lit(1), n - F.lit(len(LIST_PREFIX) + len(LIST_SUFFIX))))
+    return F.when(framed, cell.substr(F.lit(len(LIST_PREFIX) + 1), n - F.lit(len(LIST_PREFIX) + len(LIST_SUFFIX))))
 
 
 def is_list_cell(c) -> Column:
@@ -67,7 +66,7 @@ def is_list_cell(c) -> Column:
 
     Well-formed: exactly the prefix, zero or more optionally signed integers
     separated by commas (spaces allowed around each), then ``)``. Each
-    element is replaced by a marker and the markers must then be separated
+    element is replaced by a marker (which the cell itself may not hold) and the markers must then be separated
     by single commas; this avoids a regex that repeats a group per element
     (which recurses once per element and overflows on long lists) and keeps
     the check inside generated code. Only a cell holding a run of 19 or more
@@ -83,7 +82,7 @@ def is_list_cell(c) -> Column:
         F.forall(F.split(body, ","), lambda x: F.trim(x).try_cast("bigint").isNotNull()),
     ).otherwise(F.lit(True))
     return F.when(cell.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(body.isNotNull() & shape_ok & fits, F.lit(False))
+        F.coalesce(body.isNotNull() & ~body.contains("#") & shape_ok & fits, F.lit(False))
     )
 
 

@@ -23,8 +23,6 @@ BROADCAST_MAX_ROWS = 1_000_000
 # A fact key is hot when it holds at least this many rows and more than one
 # shuffle partition's fair share.
 HOT_KEY_MIN_ROWS = 100_000
-# At most this many hot keys are split out (the heaviest ones).
-MAX_HOT_KEYS = 1_000
 
 
 # Inputs scanning in at most this many splits may be redistributed; each
@@ -72,13 +70,12 @@ def hot_keys_from_counts(
     key: str,
     count: str,
     min_rows: int = HOT_KEY_MIN_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
 ) -> list:
     """Hot key values from a table of per-key row counts.
 
     A key is hot when its count is at least ``min_rows`` and at least the
-    total divided by the shuffle partition count. At most ``max_keys`` of
-    the heaviest keys are returned (a distributed top-n).
+    total divided by the shuffle partition count, so there are never more
+    hot keys than shuffle partitions.
     """
     stats = counts.agg(F.sum(count).alias("total"), F.max(count).alias("top")).first()
     if stats is None or stats["top"] is None:
@@ -87,7 +84,7 @@ def hot_keys_from_counts(
     threshold = max(min_rows, -(-int(stats["total"]) // max(partitions, 1)))
     if stats["top"] < threshold:
         return []
-    rows = counts.where(F.col(count) >= threshold).orderBy(F.desc(count)).limit(max_keys).collect()
+    rows = counts.where(F.col(count) >= threshold).collect()
     return [r[key] for r in rows]
 
 
@@ -95,14 +92,13 @@ def hot_keys(
     fact: DataFrame,
     key: str,
     min_rows: int = HOT_KEY_MIN_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
 ) -> list:
     """Key values of ``fact`` holding more than a fair share of rows.
 
     Counting is a partially aggregated group-by on the key column alone.
     """
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return hot_keys_from_counts(counts, key, "_n", min_rows, max_keys)
+    return hot_keys_from_counts(counts, key, "_n", min_rows)
 
 
 def lookup_join(
@@ -113,7 +109,6 @@ def lookup_join(
     how: str = "inner",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     hot_min_rows: int = HOT_KEY_MIN_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
     fact_unique: bool = False,
     lookup_small: bool | None = None,
     hot: list | None = None,
@@ -133,7 +128,7 @@ def lookup_join(
         return fact.join(F.broadcast(lookup), key, how)
     # A stream cannot be counted up front; its micro-batches join as usual.
     if hot is None:
-        hot = [] if (fact_unique or fact.isStreaming) else hot_keys(fact, key, hot_min_rows, max_hot_keys)
+        hot = [] if (fact_unique or fact.isStreaming) else hot_keys(fact, key, hot_min_rows)
     if not hot:
         return fact.join(lookup, key, how)
     is_hot = F.col(key).isin(hot)

@@ -176,12 +176,13 @@ def weighted_precision(scored: DataFrame, prediction: str = "prediction", label:
     )
 
 
-def mean_log_loss(scored: DataFrame, probability: str = "yesclick", label: str = "label") -> float:
-    """Mean of ``-[y ln p + (1 - y) ln(1 - p)]`` over the rows."""
-    p = F.col(probability)
-    y = F.col(label).cast("double")
-    # log1p(-p) keeps precision where p is tiny.
-    loss = -(y * F.log(p) + (F.lit(1.0) - y) * F.log1p(-p))
+def mean_log_loss(scored: DataFrame, margin: str = "margin", label: str = "label") -> float:
+    """Mean of ``-[y ln p + (1 - y) ln(1 - p)]`` over the rows, where ``p`` is the sigmoid of the margin.
+
+    Worked out from the margin, so a row whose probability rounds to 0 or 1 counts in full.
+    """
+    m, y = F.col(margin), F.col(label).cast("double")
+    loss = F.greatest(m, F.lit(0.0)) - y * m + F.log1p(F.exp(-F.abs(m)))
     return float(scored.agg(F.avg(loss)).first()[0])
 
 

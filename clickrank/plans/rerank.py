@@ -35,21 +35,30 @@ def label_plays(spark: SparkSession, data_dir: str, threshold: int = CLICK_THRES
 LABEL_PLAYS_SQL = q.BASE + " SELECT uid, itemid, click FROM labelled"
 
 
-def decode_user_profiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Usable user profiles: ``uid`` and five int features."""
+def _set_aside(rows: DataFrame, name: str, output: str | None) -> None:
+    """Write the rows that a read job can't use to ``output`` or a new location."""
+    rows.write.mode("errorifexists").parquet(output or new_location(rows.sparkSession, f"{name}-quarantine"))
+
+
+def decode_user_profiles(spark: SparkSession, data_dir: str, strict: bool = False, quarantine: str | None = None) -> DataFrame:
+    """Usable user profiles: ``uid`` and five int features. Other rows go to ``quarantine``."""
     from clickrank.sources.profiles import decode_user_profiles as decode
 
-    return decode(JobInputs(spark, data_dir).table("user_profile"), strict=strict).usable
+    decoded = decode(JobInputs(spark, data_dir).table("user_profile"), strict=strict)
+    _set_aside(decoded.quarantine, "user_profile", quarantine)
+    return decoded.usable
 
 
 DECODE_USER_PROFILES_SQL = "WITH " + q.USABLE_USERS + " SELECT * FROM usable_users"
 
 
-def decode_item_profiles(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Usable item profiles: numeric ``itemid``, float ``star`` and 12 ints."""
+def decode_item_profiles(spark: SparkSession, data_dir: str, strict: bool = False, quarantine: str | None = None) -> DataFrame:
+    """Usable item profiles: numeric ``itemid``, float ``star`` and 12 ints. Other rows go to ``quarantine``."""
     from clickrank.sources.profiles import decode_item_profiles as decode
 
-    return decode(JobInputs(spark, data_dir).table("item_profile"), strict=strict).usable
+    decoded = decode(JobInputs(spark, data_dir).table("item_profile"), strict=strict)
+    _set_aside(decoded.quarantine, "item_profile", quarantine)
+    return decoded.usable
 
 
 DECODE_ITEM_PROFILES_SQL = "WITH " + q.USABLE_ITEMS + " SELECT * FROM usable_items"
@@ -86,19 +95,23 @@ def _audit_sql() -> str:
 AUDIT_PROFILE_CELLS_SQL = _audit_sql()
 
 
-def parse_candidate_lists(spark: SparkSession, data_dir: str, strategy: str = "als") -> DataFrame:
-    """Stored candidate lists of one strategy as ``(uid, itemlist array<bigint>)``."""
-    return JobInputs(spark, data_dir).candidate_parsing(strategy).lists
+def parse_candidate_lists(spark: SparkSession, data_dir: str, strategy: str = "als", quarantine: str | None = None) -> DataFrame:
+    """Stored candidate lists of one strategy as ``(uid, itemlist array<bigint>)``. Malformed ones go to ``quarantine``."""
+    parsed = JobInputs(spark, data_dir).candidate_parsing(strategy)
+    _set_aside(parsed.quarantine, "candidate_lists", quarantine)
+    return parsed.lists
 
 
 PARSE_CANDIDATE_LISTS_SQL = "WITH " + q.CANDIDATE_LISTS + " SELECT uid, itemlist FROM candidate_lists"
 
 
-def read_published_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published result lists as ``(uid, itemlist)``, best item first."""
+def read_published_lists(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Published result lists as ``(uid, itemlist)``, best item first. Malformed ones go to ``quarantine``."""
     from clickrank.sources.candidates import parse_list_cells
 
-    return parse_list_cells(JobInputs(spark, data_dir).table("recall_result"), "after_lr").lists
+    parsed = parse_list_cells(JobInputs(spark, data_dir).table("recall_result"), "after_lr")
+    _set_aside(parsed.quarantine, "published_lists", quarantine)
+    return parsed.lists
 
 
 READ_PUBLISHED_LISTS_SQL = (
@@ -144,8 +157,9 @@ def enrich_candidates_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("itemid", "uid")
 
 
-def _fit(inp: JobInputs, max_iter: int = 1):
-    return mdl.train_click_model(inp.training(), max_iter=max_iter)
+def _fit(inp: JobInputs, max_iter: int = 1, model_path: str | None = None):
+    """The model saved at ``model_path`` or, without one, a model trained now."""
+    return mdl.load_model(model_path) if model_path else mdl.train_click_model(inp.training(), max_iter=max_iter)
 
 
 def train_click_model(spark: SparkSession, data_dir: str, max_iter: int = 1) -> DataFrame:
@@ -160,17 +174,17 @@ def _scored_candidates(inp: JobInputs, model) -> DataFrame:
     return mdl.score_pairs(inp.candidates(), model, keep_margin=True)
 
 
-def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate rows scored by the one-step model trained on the training rows."""
+def score_candidates(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Candidate rows scored by a saved model or the one-step model trained on the training rows."""
     inp = JobInputs(spark, data_dir)
-    scored = _scored_candidates(inp, _fit(inp))
+    scored = _scored_candidates(inp, _fit(inp, model_path=model_path))
     return scored.select("uid", "itemid", "noclick", "yesclick", "prediction")
 
 
-def rank_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rank_candidates(spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None) -> DataFrame:
     """Scored candidates ranked per member (ties share a rank), written as a table."""
     with JobInputs(spark, data_dir, cache_lookups=True) as inp:
-        ranked = ranking.rank_per_user(_scored_candidates(inp, _fit(inp)), hot=inp.hot_candidate_members)
+        ranked = ranking.rank_per_user(_scored_candidates(inp, _fit(inp, model_path=model_path)), hot=inp.hot_candidate_members)
         out = output or new_location(spark, "ranked_candidates")
         return sinks.write_table(ranked.select("uid", "itemid", "noclick", "prediction", "rank"), out)
 
@@ -196,8 +210,9 @@ def publish_ranked_lists(
     k: int | None = None,
     max_iter: int = 1,
     quarantine: bool = True,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Train, score, order and publish: the published table after the merge.
+    """Train (or load the model at ``model_path``), score, order and publish: the published table after the merge.
 
     Members with at least one scored candidate get their new list (all of
     it, or the best ``k``); other rows of the published table stay as they
@@ -208,7 +223,7 @@ def publish_ranked_lists(
     location and yields the same table.
     """
     with JobInputs(spark, data_dir, cache_lookups=True) as inp:
-        model = _fit(inp, max_iter)
+        model = _fit(inp, max_iter, model_path)
         scored = _scored_candidates(inp, model)
         if k is None:
             lists = ranking.ordered_item_lists(scored, hot=inp.hot_candidate_members)
@@ -223,9 +238,9 @@ def publish_ranked_lists(
         return sinks.write_keyed(merged, out)
 
 
-def offline_rerank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def offline_rerank(spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None) -> DataFrame:
     """The full job: every member's candidates, best first, upserted into the published table."""
-    return publish_ranked_lists(spark, data_dir, output)
+    return publish_ranked_lists(spark, data_dir, output, model_path=model_path)
 
 
 def publish_top_k_lists(spark: SparkSession, data_dir: str, k: int = 3, output: str | None = None) -> DataFrame:

@@ -116,7 +116,7 @@ def test_converged_fit_reaches_optimum(spark, small_dir):
     conv = model_reports.train_click_model_converged(spark, small_dir).first()
     training = JobInputs(spark, small_dir).training().cache()
     tight = mdl.train_click_model(training, max_iter=500, tol=1e-12)
-    best = mdl.mean_log_loss(mdl.score_pairs(training, tight))
+    best = mdl.mean_log_loss(mdl.score_pairs(training, tight, keep_margin=True))
     assert conv.log_loss <= best * (1 + 1e-4)
     one = model_reports.max_iter_sweep(spark, small_dir, limits=(1,)).first()
     assert one.log_loss >= conv.log_loss

@@ -29,24 +29,29 @@ from clickrank.sources.tables import table_path
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words whose tokens a worker remembers, the bytes of words that it merges at a time, and those of texts or tokens in a batch.
-REMEMBERED_WORDS, MERGED_BYTES, BATCH_BYTES = 800_000, 1 << 20, 1 << 21
+REMEMBERED_WORDS, MERGED_BYTES, BATCH_BYTES = 800_000, 1 << 18, 1 << 21
 #: Bytes from which a word counts as very long.
 LONG_WORD = 256
 
+#: A row is a token of a word: its place and that of the token after it. A round finds each
+#: word's pair of least rank, the leftmost of equals, puts the merged token in the first one's
+#: place and leaves the second out. Words without a pair to merge are done.
 _MERGE = """
-WITH RECURSIVE parts(word, pos, token, done) AS (
-    SELECT word, pos, token, false FROM bytes
+WITH RECURSIVE parts(word, pos, token, after, done) AS (
+    SELECT word, pos, token, after, false FROM bytes
     UNION ALL
-    SELECT word, pos, CASE WHEN pos = best & 4294967295 THEN (best >> 32)::INT ELSE token END, best IS NULL
-    FROM (
-        SELECT word, pos, token, before, min(merged::BIGINT << 32 | pos) OVER (PARTITION BY word) AS best  -- least rank, then leftmost
-        FROM (
-            SELECT word, pos, token, lead(token) OVER side AS next_token, lag(pos) OVER side AS before
-            FROM parts WHERE NOT done WINDOW side AS (PARTITION BY word ORDER BY pos)
-        ) LEFT JOIN merges ON merges.first = token AND merges.second = next_token
-    ) WHERE best IS NULL OR before IS DISTINCT FROM best & 4294967295
+    SELECT * FROM (
+        WITH live AS MATERIALIZED (SELECT word, pos, token, after FROM parts WHERE NOT done),
+        pairs AS (
+            SELECT one.word, merged << 32 | one.pos AS place, two.pos AS gone, two.after
+            FROM live one JOIN live two ON two.pos = one.after JOIN merges ON pair = one.token::BIGINT << 32 | two.token
+        ),
+        best AS MATERIALIZED (SELECT word, min(place) AS place, arg_min(gone, place) AS gone, arg_min(after, place) AS after FROM pairs GROUP BY word)
+        SELECT word, pos, CASE WHEN pos = place & 4294967295 THEN place >> 32 ELSE token END::INT, CASE WHEN pos = place & 4294967295 THEN best.after ELSE live.after END, place IS NULL
+        FROM live LEFT JOIN best USING (word) WHERE place IS NULL OR pos <> gone
+    )
 )
-SELECT word, token FROM parts WHERE done ORDER BY word, pos
+SELECT word, token FROM parts WHERE done ORDER BY pos
 """
 
 #: The same for very long words, which would take a round for each merge: all places of the
@@ -65,7 +70,7 @@ WITH RECURSIVE parts(word, pos, token) USING KEY (word, pos) AS (
                 SELECT word, pos, token, row_number() OVER side AS place, lead(token) OVER side AS next_token
                 FROM parts WHERE token IS NOT NULL
                 WINDOW side AS (PARTITION BY word ORDER BY pos)
-            ) LEFT JOIN merges ON merges.first = token AND merges.second = next_token
+            ) LEFT JOIN merges ON pair = token::BIGINT << 32 | next_token
         )
         WHERE least_rank IS NOT NULL
         WINDOW side AS (PARTITION BY word ORDER BY pos)
@@ -105,8 +110,8 @@ class Tokenizer:
         self.known: dict[str, bytes] = {}  # and of what stands between two spaces
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
-        merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
-        table = dict(zip(("first", "second", "merged"), np.array(merges, dtype=np.int32).reshape(-1, 3).T, strict=True))
+        merges = [(ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+        table = dict(zip(("pair", "merged"), np.array(merges, dtype=np.int64).reshape(-1, 2).T, strict=True))
         vocabulary = {"token": pa.array(list(ranks.values()), pa.int32()), "piece": pa.array(list(ranks), pa.binary())}
         for name, rows in (("merges", pa.table(table)), ("vocabulary", pa.table(vocabulary))):
             self.db.register("rows", rows)
@@ -117,7 +122,10 @@ class Tokenizer:
         sizes = np.array([len(word) for word in words])
         data = np.frombuffer(b"".join(words), dtype=np.uint8)
         word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
-        self.db.register("bytes", pa.table({"word": word, "pos": np.arange(len(data), dtype=np.int32), "token": self.byte_tokens[data]}))
+        pos = np.arange(len(data), dtype=np.int32)
+        after = pos + 1
+        after[np.cumsum(sizes) - 1] = -1
+        self.db.register("bytes", pa.table({"word": word, "pos": pos, "token": self.byte_tokens[data], "after": after}))
         found = self.db.execute(_MERGE if sizes.max() < LONG_WORD else _MERGE_LONG).fetchnumpy()
         tokens = np.asarray(found["token"], dtype="<u4").tobytes()
         stops = (4 * np.cumsum(np.bincount(found["word"], minlength=len(words)))).tolist()
@@ -158,8 +166,11 @@ class Tokenizer:
         simple = [None if self.runs.search(text) else text.split(" ") for text in texts]
         whole = self._tokens({text for text, parts in zip(texts, simple, strict=True) if parts is None} | {parts[0] for parts in simple if parts})
         new = set().union(*(parts[1:] for parts in simple if parts)) - known.keys()
-        found = self._tokens({" " + part for part in new})
-        known.update((part, found[" " + part]) for part in new)
+        letters = {part for part in new if part.isascii() and part.isalpha()}  # with the space before it, a match as it stands
+        self._learn({" " + part for part in letters} - self.words.keys())
+        known.update((part, self.words[" " + part]) for part in letters)
+        found = self._tokens({" " + part for part in new - letters})
+        known.update((part, found[" " + part]) for part in new - letters)
         return [whole[text] if parts is None else whole[parts[0]] + b"".join([known[part] for part in parts[1:]]) for text, parts in zip(texts, simple, strict=True)]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:

@@ -14,13 +14,14 @@ job takes one (or to a fresh folder under the checkpoint directory), and
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import sys
 
-from clickrank.plans import keyed_jobs, list_reports, log_reports, model_reports, rerank, stages
+from clickrank.plans import impression_reports, keyed_jobs, list_history, list_reports, log_reports, model_reports, rerank, saved_models, stages
 from clickrank.streaming import jobs as streaming_jobs
 
-MODULES = [rerank, stages, model_reports, log_reports, list_reports, keyed_jobs, streaming_jobs]
+MODULES = [impression_reports, list_history, saved_models, rerank, stages, model_reports, log_reports, list_reports, keyed_jobs, streaming_jobs]
 
 
 def available_jobs() -> dict:
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--output", help="where a writing job puts its table")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the job, such as k=5")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
 
@@ -51,6 +53,13 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.output and "output" in inspect.signature(fn).parameters:
         kwargs["output"] = args.output
+    for name, _, value in (setting.partition("=") for setting in args.set):
+        if name not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} has no parameter {name!r}")
+        try:
+            kwargs[name] = ast.literal_eval(value)
+        except (ValueError, SyntaxError):
+            kwargs[name] = value
     result = fn(spark, args.data_dir, **kwargs)
     if args.show:
         result.show(args.show, truncate=False)

@@ -52,7 +52,8 @@ def label_plays(
     )
 
 
-def _slots() -> list:
+def feature_slots() -> list:
+    """The decoded profile columns under the model's slot names, in their order."""
     return [F.col(src).alias(slot) for slot, src in SLOT_SOURCES.items()]
 
 
@@ -91,7 +92,7 @@ def build_training_set(
     """
     rows = labelled.where(F.col("click").isNotNull()).withColumnRenamed("click", "label")
     joined = attach_features(rows, users, items, users_small, items_small, hot_users)
-    return joined.select(*keep, "itemid", "uid", "label", *_slots())
+    return joined.select(*keep, "itemid", "uid", "label", *feature_slots())
 
 
 def build_candidate_features(
@@ -112,7 +113,7 @@ def build_candidate_features(
     )
     pairs = with_users.select("*", F.explode("itemlist").alias("itemid")).drop("itemlist")
     joined = lookup_join(pairs, items, "itemid", lookup_small=items_small)
-    return joined.select("itemid", "uid", *_slots())
+    return joined.select("itemid", "uid", *feature_slots())
 
 
 def enrich_candidates_strict(
@@ -141,5 +142,5 @@ def enrich_candidates_strict(
         F.when(F.col("_user_found").isNull(), F.lit(" (member profile)")).otherwise(F.lit(" (item profile)")),
     )
     checked = joined.where(F.when(missing, F.raise_error(message)).otherwise(F.lit(True)))
-    return checked.select("itemid", "uid", *_slots())
+    return checked.select("itemid", "uid", *feature_slots())
 

@@ -27,6 +27,8 @@ def score_ranges(rows: DataFrame, score: str, key: str, splits: int = RANK_SPLIT
     """
     probs = [i / splits for i in range(1, splits)]
     cuts = rows.groupBy(key).agg(F.percentile_approx(score, probs, 10_000).alias("_cuts"))
+    # Worked out once: the rows of the few hot members must meet the same cuts wherever the plan reads them.
+    cuts = rows.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
     return (
         rows.join(F.broadcast(cuts), key)
         .withColumn("_range", F.size(F.filter("_cuts", lambda c: c > F.col(score))))

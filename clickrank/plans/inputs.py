@@ -37,7 +37,8 @@ class JobInputs:
     With ``cache_lookups`` the decoded profile tables, when proven small
     enough to broadcast, are persisted so the training and candidate sides
     decode them once; use the object as a context manager so they are
-    released when the job's writes are done.
+    released when the job's writes are done. ``tables`` names inputs that are
+    read from the catalogue instead of the folder.
     """
 
     def __init__(
@@ -46,11 +47,13 @@ class JobInputs:
         data_dir: str,
         threshold: int = CLICK_THRESHOLD_SECONDS,
         cache_lookups: bool = False,
+        tables: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.threshold = threshold
         self.cache_lookups = cache_lookups
+        self.table_names = tables or {}
         self._persisted: list[DataFrame] = []
 
     def __enter__(self) -> "JobInputs":
@@ -76,7 +79,7 @@ class JobInputs:
         """Table ``name``, read (and its footer checked) once per job."""
         tables = self.__dict__.setdefault("_tables", {})
         if name not in tables:
-            tables[name] = read_table(self.spark, self.data_dir, name)
+            tables[name] = read_table(self.spark, self.data_dir, name, self.table_names.get(name))
         return tables[name]
 
     LOOKUP_TABLES = ("video_content", "user_profile", "item_profile")
@@ -183,9 +186,9 @@ class JobInputs:
             hot_users=None if users_small else self.hot_play_members,
         )
 
-    def candidates(self) -> DataFrame:
+    def candidates(self, strategy: str = "als") -> DataFrame:
         return feat.build_candidate_features(
-            self.candidate_lists,
+            self.candidate_lists if strategy == "als" else self.candidate_parsing(strategy).lists,
             self.users,
             self.items,
             users_small=self.small("user_profile"),

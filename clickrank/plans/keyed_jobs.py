@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickrank.functions.cells import format_list, int_key_bytes
 from clickrank.operators import sinks
 from clickrank.operators.features import label_plays
 from clickrank.operators.ranking import ascending_item_lists
@@ -19,6 +20,9 @@ from clickrank.schemas import USER_PROFILE_CELLS
 from clickrank.sources import keyed
 from clickrank.workspace import new_location
 
+#: The strategies of candidates that come as pairs.
+PAIR_STRATEGIES = ("similar", "fresh")
+
 
 def scan_column(spark: SparkSession, data_dir: str, table: str = "recall_history", column: str = "als") -> DataFrame:
     """Every row's ``column`` cell as raw UTF-8 bytes, without the key."""
@@ -96,6 +100,35 @@ FROM recall_history WHERE als IS NOT NULL
 """
 
 
+def publish_int_key_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Group candidate pairs into a list per member and strategy, under 4-byte integer keys.
+
+    The table starts empty, and each strategy sets its own cells only. Member ids that
+    share their low 32 bits fail the job, also if they stand under different strategies.
+    """
+    pairs = JobInputs(spark, data_dir).table("candidate_pairs").where(F.col("strategy").isin(*PAIR_STRATEGIES))
+    pairs = pairs.select(int_key_bytes("member_id").alias("row_key"), "member_id", "itemid", "strategy")
+    members = pairs.groupBy("row_key").agg(F.min("member_id").alias("one"), F.max("member_id").alias("other"))
+    if clash := members.where("one != other").first():
+        raise ValueError(f"member ids {clash.one} and {clash.other} share a 4-byte key")
+    table = spark.createDataFrame([], "row_key binary, " + ", ".join(f"{s} string" for s in PAIR_STRATEGIES))
+    for strategy in PAIR_STRATEGIES:
+        chosen = pairs.where(F.col("strategy") == strategy).select("row_key", "itemid").distinct()
+        lists = ascending_item_lists(chosen, "row_key")
+        table = sinks.merge_cells(table, lists.select("row_key", format_list("itemlist").alias(strategy)), update_unique=True)
+    return sinks.write_keyed(table, output or new_location(spark, "candidates_int_keyed"))
+
+
+PUBLISH_INT_KEY_CANDIDATES_SQL = """
+WITH pairs AS (SELECT DISTINCT member_id, strategy, itemid FROM candidate_pairs WHERE strategy IN ('similar', 'fresh')),
+lists AS (SELECT member_id, strategy, 'WrappedArray(' || string_agg(CAST(itemid AS VARCHAR), ', ' ORDER BY itemid) || ')' AS txt
+          FROM pairs GROUP BY ALL)
+SELECT unhex(lpad(hex(member_id & 4294967295), 8, '0')) AS row_key,
+    max(txt) FILTER (WHERE strategy = 'similar') AS similar, max(txt) FILTER (WHERE strategy = 'fresh') AS fresh
+FROM lists GROUP BY member_id
+"""
+
+
 def publish_candidates(
     spark: SparkSession, data_dir: str, strategy: str = "history", output: str | None = None
 ) -> DataFrame:

@@ -15,12 +15,18 @@ The flow of the full job (:func:`offline_rerank`)::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickrank.functions.cells import salted_key
 from clickrank.operators import model as mdl
 from clickrank.operators import ranking, sinks
+from clickrank.operators.features import attach_features, feature_slots
 from clickrank.operators.features import enrich_candidates_strict as _enrich_strict
+from clickrank.operators.joins import HOT_KEY_MIN_ROWS, spread
 from clickrank.plans import sql_fragments as q
 from clickrank.plans.inputs import JobInputs
 from clickrank.schemas import CLICK_THRESHOLD_SECONDS
@@ -189,6 +195,62 @@ def rank_candidates(spark: SparkSession, data_dir: str, output: str | None = Non
         return sinks.write_table(ranked.select("uid", "itemid", "noclick", "prediction", "rank"), out)
 
 
+def rank_candidate_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, hot_min_rows: int = HOT_KEY_MIN_ROWS
+) -> DataFrame:
+    """As :func:`rank_candidates`, for candidates that aren't grouped into lists yet, repeats kept.
+
+    One member may hold a large share of them. Members with ``hot_min_rows`` or more are
+    ranked in score ranges, which gives the same ranks.
+    """
+    with JobInputs(spark, data_dir, cache_lookups=True) as inp:
+        pairs = spread(inp.table("candidate_pairs")).select(F.col("member_id").cast("string").alias("uid"), "itemid")
+        joined = attach_features(pairs, inp.users, inp.items, inp.small("user_profile"), inp.small("item_profile"))
+        scored = mdl.score_pairs(joined.select("uid", "itemid", *feature_slots()), _fit(inp), keep_margin=True)
+        ranked = ranking.rank_per_user(scored, hot_min_rows=hot_min_rows)
+        out = output or new_location(spark, "ranked_candidate_pairs")
+        return sinks.write_table(ranked.select("uid", "itemid", "noclick", "prediction", "rank"), out)
+
+
+def hot_member_ranking_times(spark: SparkSession, data_dir: str, hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Seconds that :func:`rank_candidate_pairs` takes with large members ``split`` and unsplit."""
+    seconds = []
+    for split in (True, False):
+        start = time.monotonic()
+        rank_candidate_pairs(spark, data_dir, hot_min_rows=hot_min_rows if split else sys.maxsize)
+        seconds.append((split, time.monotonic() - start))
+    return spark.createDataFrame(seconds, "split boolean, seconds double")
+
+
+def candidate_places_by_item(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per video, how often it is among the ``k`` best and ``k`` worst candidates of a member.
+
+    A repeated candidate takes a place each time. Both orders use one shuffle by member.
+    """
+    inp = JobInputs(spark, data_dir)
+    member = Window.partitionBy("uid")
+    placed = _scored_candidates(inp, _fit(inp)).select(
+        "uid",
+        "itemid",
+        F.row_number().over(member.orderBy(F.desc("margin"), "itemid")).alias("from_best"),
+        F.row_number().over(member.orderBy("margin", "itemid")).alias("from_worst"),
+    )
+    return placed.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.countDistinct("uid").alias("members"),
+        F.count(F.when(F.col("from_best") <= k, 1)).alias("best"),
+        F.count(F.when(F.col("from_worst") <= k, 1)).alias("worst"),
+    )
+
+
+CANDIDATE_PLACES_BY_ITEM_SQL = q.RANKING_BASE + (
+    ", placed AS (SELECT uid, itemid, row_number() OVER (PARTITION BY uid ORDER BY s DESC, itemid) AS b, "
+    "row_number() OVER (PARTITION BY uid ORDER BY s, itemid) AS w FROM scored) "
+    "SELECT itemid, count(*), count(DISTINCT uid), count(*) FILTER (WHERE b <= 3), count(*) FILTER (WHERE w <= 3) "
+    "FROM placed GROUP BY itemid"
+)
+
+
 def top_k_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each member's ``k`` best candidates as flat rows with ``position``."""
     inp = JobInputs(spark, data_dir)
@@ -211,6 +273,7 @@ def publish_ranked_lists(
     max_iter: int = 1,
     quarantine: bool = True,
     model_path: str | None = None,
+    tables: dict[str, str] | None = None,
 ) -> DataFrame:
     """Train (or load the model at ``model_path``), score, order and publish: the published table after the merge.
 
@@ -220,9 +283,10 @@ def publish_ranked_lists(
     never over the input; rows set aside (malformed list cells, undecodable
     profile rows) go to ``<output>-quarantine/``. The result depends only on
     the inputs, so a run stopped part-way is simply run again into a fresh
-    location and yields the same table.
+    location and yields the same table. ``tables`` names inputs to read from
+    the catalogue instead of the folder.
     """
-    with JobInputs(spark, data_dir, cache_lookups=True) as inp:
+    with JobInputs(spark, data_dir, cache_lookups=True, tables=tables) as inp:
         model = _fit(inp, max_iter, model_path)
         scored = _scored_candidates(inp, model)
         if k is None:
@@ -290,8 +354,6 @@ def store_scored_pairs_salted(
     spark: SparkSession, data_dir: str, run_millis: int = 1_600_000_000_000, output: str | None = None
 ) -> DataFrame:
     """Every distinct scored pair under its own salted key, written as a keyed table."""
-    from clickrank.functions.cells import salted_key
-
     with JobInputs(spark, data_dir, cache_lookups=True) as inp:
         scored = _scored_candidates(inp, _fit(inp)).dropDuplicates(["uid", "itemid"])
         rows = scored.select(
@@ -300,6 +362,27 @@ def store_scored_pairs_salted(
         return sinks.write_keyed(rows, output or new_location(spark, "scored_pairs_salted"))
 
 
+def merge_salted_scores(
+    spark: SparkSession, data_dir: str, run_millis: int = 1_600_000_000_000, output: str | None = None
+) -> DataFrame:
+    """Merge the main strategy's scored pairs into a salted table that holds the second strategy's.
+
+    One model scores both. A pair of both strategies takes the main one's row; other
+    rows of the existing table stay. Both tables are written to new locations.
+    """
+    with JobInputs(spark, data_dir, cache_lookups=True) as inp:
+        model = _fit(inp)
+
+        def scored_pairs(strategy: str) -> DataFrame:
+            scored = mdl.score_pairs(inp.candidates(strategy), model).dropDuplicates(["uid", "itemid"])
+            key = salted_key(run_millis, "uid", "itemid").alias("row_key")
+            return scored.select(key, "uid", "itemid", F.lit(strategy).alias("strategy"), "noclick", "prediction")
+
+        existing = sinks.write_keyed(scored_pairs("hot"), new_location(spark, "scored_pairs_salted"))
+        merged = sinks.merge_cells(existing, scored_pairs("als"), update_unique=True)
+        return sinks.write_keyed(merged, output or new_location(spark, "scored_pairs_salted"))
+
+
 def ranking_hit_rate_at_3(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Share of members whose ``k`` best candidates include a video they clicked.
 

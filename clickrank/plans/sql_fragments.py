@@ -73,12 +73,12 @@ USABLE_ITEMS = (
 LABELLED = (
     "labelled AS (SELECT CAST(a.member_id AS VARCHAR) AS uid, v.id AS itemid, "
     "CASE WHEN a.play_duration IS NULL THEN NULL WHEN a.play_duration > 240 THEN 1 ELSE 0 END AS click, "
-    "a.action_time, a.play_duration "
+    "a.action_time, a.ingest_time, a.play_duration "
     "FROM user_action a JOIN video_content v ON a.parent_asset_id = v.asset_id "
     "WHERE a.member_id IS NOT NULL AND a.member_id <> -1)"
 )
 
-_SLOT_SELECT = (
+SLOT_SELECT = (
     "u.ageRegistered AS user_feature1, u.sex AS user_feature2, u.area_id AS user_feature3, "
     "u.user_type AS user_feature4, u.age AS user_feature5, i.star AS item_feature1, "
     "i.area_tag_id AS item_feature2, i.item_type AS item_feature3, i.duration AS item_feature4, "
@@ -89,7 +89,7 @@ _SLOT_SELECT = (
 
 TRAINING = (
     "training AS (SELECT l.itemid, l.uid, l.click AS label, l.action_time, "
-    + _SLOT_SELECT
+    + SLOT_SELECT
     + " FROM labelled l JOIN usable_users u ON l.uid = u.uid JOIN usable_items i ON l.itemid = i.itemid "
     "WHERE l.click IS NOT NULL)"
 )
@@ -105,7 +105,7 @@ CANDIDATE_LISTS = (
 CANDIDATES = (
     "candidate_pairs AS (SELECT uid, unnest(itemlist) AS itemid FROM candidate_lists), "
     "candidates AS (SELECT c.itemid, c.uid, "
-    + _SLOT_SELECT
+    + SLOT_SELECT
     + " FROM candidate_pairs c JOIN usable_users u ON c.uid = u.uid JOIN usable_items i ON c.itemid = i.itemid)"
 )
 

@@ -72,6 +72,23 @@ PUBLISHED_TABLE = T.StructType(
     ]
 )
 
+CANDIDATE_PAIRS = T.StructType(
+    [
+        T.StructField("member_id", T.LongType()),
+        T.StructField("itemid", T.LongType()),
+        T.StructField("strategy", T.StringType()),
+    ]
+)
+IMPRESSION_LOG = T.StructType(
+    [
+        T.StructField("screen_id", T.LongType()),
+        T.StructField("member_id", T.LongType()),
+        T.StructField("device", T.StringType()),
+        T.StructField("shown_at", T.TimestampType()),
+        T.StructField("items", T.ArrayType(T.LongType())),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "user_action": ACTION_LOG,
     "video_content": CATALOGUE,
@@ -79,6 +96,8 @@ TABLE_SCHEMAS = {
     "item_profile": ITEM_PROFILE,
     "recall_history": CANDIDATE_TABLE,
     "recall_result": PUBLISHED_TABLE,
+    "candidate_pairs": CANDIDATE_PAIRS,
+    "impression_log": IMPRESSION_LOG,
 }
 
 # Decoded profile columns. Both families store a qualifier named ``type``;

@@ -61,6 +61,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the job's input tables (``<data_dir>/<name>.parquet``)."""
+def read_table(spark: SparkSession, data_dir: str, name: str, catalogue_name: str | None = None) -> DataFrame:
+    """Read one of the job's input tables: the catalogue's table of that name, or ``<data_dir>/<name>.parquet``."""
+    if catalogue_name:
+        return conform(spark.read.table(catalogue_name), TABLE_SCHEMAS[name], source=catalogue_name)
     return read_declared(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])

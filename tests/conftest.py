@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["user_action", "video_content", "user_profile", "item_profile", "recall_history", "recall_result"]
+TABLES = ["user_action", "video_content", "user_profile", "item_profile", "recall_history", "recall_result", "candidate_pairs", "impression_log"]
 
 
 def data_root() -> str:

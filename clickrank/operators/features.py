@@ -101,6 +101,7 @@ def build_candidate_features(
     items: DataFrame,
     users_small: bool | None = None,
     items_small: bool | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Candidate rows: ``itemid, uid`` and the 18 slots for each stored candidate.
 
@@ -113,7 +114,7 @@ def build_candidate_features(
     )
     pairs = with_users.select("*", F.explode("itemlist").alias("itemid")).drop("itemlist")
     joined = lookup_join(pairs, items, "itemid", lookup_small=items_small)
-    return joined.select("itemid", "uid", *feature_slots())
+    return joined.select(*keep, "itemid", "uid", *feature_slots())
 
 
 def enrich_candidates_strict(

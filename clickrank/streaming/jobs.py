@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.operators import features as feat
@@ -75,6 +75,12 @@ def write_upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was completed."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current state of an upsert log: each key's row from its latest batch."""
     log = spark.read.parquet(path)
@@ -290,7 +296,9 @@ def stream_rerank_new_candidates(
 
     The model is loaded from ``model_path`` or, if none is given, trained
     once on the current training rows. The published table starts as the
-    stored one; each batch upserts the lists of the members it carried.
+    stored one; each batch upserts the lists of the members it carried. Of
+    several lists for one member the last to arrive wins, by file time, then
+    file name and place in the file; one without a scored candidate changes nothing.
     Returns the published table as of the end of the available input.
     """
     inp = JobInputs(spark, data_dir)
@@ -299,18 +307,24 @@ def stream_rerank_new_candidates(
     users, items = inp.users, inp.items
     users_small, items_small = inp.small("user_profile"), inp.small("item_profile")
 
-    # The stored table is the starting version; a restarted job keeps it.
-    inp.table("recall_result").write.mode("ignore").parquet(f"{out}/batch_id=-1")
+    # The stored table is the starting version; a restarted job keeps it. If its write
+    # was cut off it is added again: a row that is there twice reads as one.
+    if not _written(spark, f"{out}/batch_id=-1"):
+        inp.table("recall_result").write.mode("append").parquet(f"{out}/batch_id=-1")
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        lists = parse_list_cells(batch, "als").lists.persist()
-        sizes = lists.where(F.col("itemlist").isNotNull()).select("uid", F.size("itemlist").alias("_n"))
+        lists = parse_list_cells(batch.withColumn("list", F.struct("row_key", "arrival")), "als", "list").lists
+        lists = lists.select("uid.arrival", F.col("uid.row_key").alias("uid"), "itemlist").persist()
+        sizes = lists.groupBy("uid").agg(F.max(F.size("itemlist")).alias("_n")).where("_n > 0")
         hot = hot_keys_from_counts(sizes, "uid", "_n")
-        cands = feat.build_candidate_features(lists, users, items, users_small, items_small)
-        ordered = ranking.ordered_item_lists(mdl.score_pairs(cands, model, keep_margin=True), hot=hot)
+        cands = feat.build_candidate_features(lists, users, items, users_small, items_small, keep=("arrival",))
+        last = cands.withColumn("_last", F.max("arrival").over(Window.partitionBy("uid"))).where("arrival = _last")
+        ordered = ranking.ordered_item_lists(mdl.score_pairs(last, model, keep_margin=True), hot=hot)
         write_upsert_batch(sinks.list_cells(ordered, "after_lr"), out, batch_id)
         lists.unpersist()
 
     lists_stream = read_stream(spark, source or table_path(data_dir, "recall_history"), CANDIDATE_TABLE, max_files_per_trigger)
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    lists_stream = lists_stream.select("*", arrival.alias("arrival"))
     _run(lists_stream.writeStream.foreachBatch(republish).option("checkpointLocation", ckpt))
     return read_latest(spark, out, ["row_key"])

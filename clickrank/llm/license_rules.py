@@ -1,7 +1,7 @@
 """Recognising licences by their sentences.
 
-Texts are cut into sentences, and sentences that licences are known to use become
-identifiers. A licence is then an ordered rule: a sequence of identifiers that has to
+Sentences that licences are known to use become identifiers, however the text breaks
+them into lines. A licence is then an ordered rule: a sequence of identifiers that has to
 occur as it stands among the sentences recognised. Longer rules go first, so that a
 licence that contains another isn't reported as both.
 
@@ -55,22 +55,24 @@ RULES = {
 
 #: Every known sentence has one of these; texts without any need no further look.
 _HINTS = ("licens", "permi", "redistribut", "warrant", "copyright")
-#: A sentence ends at a full stop, colon or mark before white space, and at an empty line.
-_SENTENCE_END = r"(?<=[.:!?])\s+|\n\s*\n"
+#: A sentence ends at a full stop, colon or mark before white space.
+_SENTENCE_END = r"(?<=[.:!?])\s+"
 
 
-def normalised(sentence: str) -> str:
-    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
+def _pattern(sentence: str) -> str:
+    """The sentence's words in a text where only letters, digits, spaces and line feeds are left."""
+    return r"[ \n]++".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
 def _recognised(text: Column, sentences: dict[str, str]) -> Column:
-    known = {normalised(sentence): name for name, sentence in sentences.items()}
-    names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    # A line that begins as a known sentence does starts a sentence, whatever stands before it.
-    openings = sorted({" ".join(name.split()[:2]) for name in known})
-    ends = rf"{_SENTENCE_END}|\n(?=(?:{'|'.join(openings)})\b)"
-    plain = F.transform(F.split(F.lower(text), ends), lambda s: F.btrim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    return F.transform(F.filter(plain, lambda s: s.isin(*known)), lambda s: F.element_at(names, s))
+    # Longer ones first: some begin as shorter ones do.
+    patterns = {name: _pattern(sentences[name]) for name in sorted(sentences, key=lambda name: len(sentences[name]), reverse=True)}
+    # Line feeds stand where a sentence or line ends. A known sentence has to begin and end at
+    # one and may have more within it, so line breaks, blank lines and colons don't cut it.
+    lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), _SENTENCE_END, "\n")
+    plain = F.regexp_replace(lines, r"[^a-z0-9\n]+", " ")
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<=\n ?)(?:{'|'.join(patterns.values())})(?= ?\n)"), F.lit(0))
+    return F.transform(found, lambda s: F.coalesce(*(F.when(s.rlike(rf"\A(?:{pattern})\z"), F.lit(name)) for name, pattern in patterns.items())))
 
 
 def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rules: dict[tuple[str, ...], str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,6 +12,13 @@ def test_every_sentence_has_a_hint_and_every_rule_known_sentences():
     assert all(set(rule) <= SENTENCES.keys() for rule in RULES)
 
 
+def test_every_sentence_and_rule_is_found_in_its_own_text(spark):
+    texts = list(SENTENCES.items()) + [(" ".join(rule), "\n\n".join(SENTENCES[s] for s in rule)) for rule in RULES]
+    found = {r.doc_id: r for r in find_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()}
+    assert {i: " ".join(r.sentences) for i, r in found.items()} == {i: i for i, _ in texts}
+    assert {rule: found[" ".join(rule)].licenses for rule in RULES} == {rule: [name] for rule, name in RULES.items()}
+
+
 def test_notices(spark):
     texts = {
         1: ("Intro.\n" + "\n* ".join(BSD) + "\nMore.", ["BSD-3-Clause"]),

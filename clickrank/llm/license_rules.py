@@ -17,22 +17,22 @@ from pyspark.sql import functions as F
 
 from clickrank.sources.tables import table_path
 
-#: Known sentences by identifier, as licences print them; case, punctuation and spacing don't matter.
+#: Known sentences by identifier, as licences print them; case, punctuation and spacing don't matter, and ``<name>`` is any one to six words.
 SENTENCES = {
     "apache-line": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "apache-as-is": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     "gpl3-line": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gpl-free": "<name> is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-hope": "<name> is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "mit-line": "Released under the MIT License.",
     "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-names": "Neither the name of <name> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "cc-by-nc-line": "Licensed under CC BY-NC 4.0.",
     "cc-by-line": "Licensed under CC BY 4.0.",
     "cc-by-sa-line": "Licensed under CC BY-SA 4.0.",
@@ -55,13 +55,15 @@ RULES = {
 
 #: Every known sentence has one of these; texts without any need no further look.
 _HINTS = ("licens", "permi", "redistribut", "warrant", "copyright")
-#: A sentence ends at a full stop, colon or mark before white space.
-_SENTENCE_END = r"(?<=[.:!?])\s+"
+#: A sentence ends at a full stop, colon or mark before white space; comment words and list numbers before the next don't belong to it.
+_SENTENCE_END = r"(?:(?<=[.:!?])\s+|\n)(?:[^a-z0-9\n]*(?:(?:dnl|rem)\b|[a-z0-9]{1,2}\))){0,2}"
+#: Words of a known sentence that stand for more than themselves.
+_OPEN_WORDS = {"<name>": r"[a-z0-9]+(?:[ \n]+[a-z0-9]+){0,5}?", "http": "https?"}
 
 
 def _pattern(sentence: str) -> str:
     """The sentence's words in a text where only letters, digits, spaces and line feeds are left."""
-    return r"[ \n]++".join(re.findall("[a-z0-9]+", sentence.lower()))
+    return r"[ \n]++".join(_OPEN_WORDS.get(word, word) for word in re.findall("<name>|[a-z0-9]+", sentence.lower()))
 
 
 def _recognised(text: Column, sentences: dict[str, str]) -> Column:

@@ -19,6 +19,65 @@ def test_every_sentence_and_rule_is_found_in_its_own_text(spark):
     assert {rule: found[" ".join(rule)].licenses for rule in RULES} == {rule: [name] for rule, name in RULES.items()}
 
 
+# Notices as source files print them, under made-up names.
+HEADERS = {
+    "Apache-2.0": """Copyright 2020 The Example Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    https://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    "GPL-3.0-or-later": """This file is part of Example Tool.
+
+Example Tool is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+Example Tool is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.""",
+    "MIT": """Copyright (c) 2020 Example Authors
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "BSD-3-Clause": """Copyright (c) 2020, Example University
+All rights reserved
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1) Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2) Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3) Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.""",
+}
+
+
+def test_headers_in_comments(spark):
+    texts = {(name, mark): "\n".join(mark + line for line in text.split("\n")) for name, text in HEADERS.items() for mark in ("", "# ", "// ", " * ", "-- ", "dnl ", "REM ")}
+    docs = spark.createDataFrame([(*k, f"{text}\nx = 1\n") for k, text in texts.items()], "name string, mark string, text string")
+    found = {tuple(r.id): r.licenses for r in find_licenses(docs.selectExpr("struct(name, mark) AS id", "text"), id_col="id").collect()}
+    assert found == {(name, mark): [name] for name, mark in texts}
+
+
 def test_notices(spark):
     texts = {
         1: ("Intro.\n" + "\n* ".join(BSD) + "\nMore.", ["BSD-3-Clause"]),

@@ -23,26 +23,59 @@ from clickrank.sources.tables import table_path
 
 #: Characters that stand for each other, in lower case: digits, then vowels and consonants by script.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöü", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
-#: Given names that stand for each other, by gender and script.
-GIVEN_NAMES = (
-    ("James", "John", "Robert", "Michael", "David", "Thomas", "Daniel", "Peter", "Paul", "Mark", "Hans", "Pierre", "Carlos", "Juan", "Luis"),
-    ("Mary", "Anna", "Emma", "Sarah", "Laura", "Julia", "Maria", "Claire", "Sophie", "Carmen", "Petra", "Ingrid", "Lucia", "Elena", "Alice"),
-    ("Иван", "Пётр", "Алексей", "Сергей", "Дмитрий", "Николай", "Андрей"),
-    ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина"),
+#: Given names that stand for each other, by gender and script; no name is in two groups. Words and places that are names too, such as Will or Sydney, aren't here.
+GIVEN_NAMES = tuple(
+    tuple(names.split())
+    for names in (
+        "James John Robert Michael David Thomas Daniel Peter Paul Mark Hans Pierre Carlos Juan Luis William Richard Joseph Charles Christopher Matthew Anthony Steven Andrew Kenneth Joshua Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Jerry Tyler Aaron Jose Adam Nathan Henry Zachary Douglas Kyle Noah Ethan Jeremy Walter Keith Roger Terry Sean Gerald Carl Harold Dylan Arthur Lawrence Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Albert Eugene Russell Vincent Philip Bobby Liam Oliver Lucas Mason Elijah Owen Theo Leo Oscar Harry Charlie Alfie Simon Martin Ian Colin Graham Nigel Stuart Neil Jean Jacques Michel Philippe Alain Bernard Louis Nicolas Laurent Olivier Julien Antoine François Guillaume Mathieu Étienne René André Marcel Hugo Jürgen Klaus Wolfgang Stefan Andreas Uwe Bernd Dieter Günter Heinz Karl Werner Horst Manfred Helmut Gerhard Matthias Sebastian Tobias Florian Felix Jonas Lukas Maximilian Moritz Fritz Otto Ludwig Friedrich José Antonio Manuel Francisco Javier Miguel Rafael Pedro Ángel Alejandro Fernando Sergio Pablo Jorge Alberto Diego Álvaro Raúl Enrique Ramón Vicente Andrés Joaquín Santiago Eduardo Roberto Jaime Ignacio Ricardo Mateo Marco Giovanni Giuseppe Luca Francesco Lorenzo Paolo Matteo João Paulo Lars Erik Sven Anders Nils Johan Jan Piotr Tomasz Krzysztof Ivan Dmitri Sergei Vladimir Mohammed Muhammad Mohamed Ahmed Ali Omar Hassan Hussein Ibrahim Yusuf Khalid Raj Rahul Amit Arjun Vijay Sanjay Ravi Suresh Hiroshi Takashi Kenji Wei Ming Jun Kwame Kofi Chinedu",
+        "Mary Anna Emma Sarah Laura Julia Maria Claire Sophie Carmen Petra Ingrid Lucia Elena Alice Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha Katherine Christine Debra Rachel Carolyn Janet Catherine Heather Diane Ruth Julie Olivia Joyce Kelly Lauren Christina Joan Evelyn Judith Megan Andrea Cheryl Hannah Jacqueline Martha Gloria Teresa Ann Sara Madison Frances Kathryn Janice Abigail Sophia Judy Isabella Denise Amber Doris Marilyn Danielle Beverly Theresa Diana Brittany Natalie Kayla Alexis Lori Ava Mia Amelia Charlotte Harper Ella Chloe Zoe Lily Ellie Isla Freya Fiona Gillian Nicola Helen Jane Anne Marie Nathalie Isabelle Sylvie Françoise Monique Valérie Sandrine Céline Camille Léa Manon Inès Chloé Zoé Hélène Élodie Aurélie Amélie Juliette Margaux Brigitte Ursula Monika Sabine Renate Helga Karin Gisela Heike Susanne Katrin Anja Claudia Birgit Stefanie Katharina Lena Lea Leonie Hanna Greta Frieda Heidi Jutta Silke Ulrike María Ana Isabel Pilar Dolores Josefa Cristina Marta Mercedes Rosa Paula Raquel Lucía Sofía Inés Beatriz Silvia Rocío Alba Irene Nuria Valentina Camila Gabriela Daniela Alejandra Fernanda Giulia Chiara Francesca Alessia Sofia Martina Astrid Kirsten Sigrid Agnieszka Katarzyna Małgorzata Olga Natasha Svetlana Tatiana Irina Fatima Aisha Khadija Zainab Layla Leila Mariam Priya Anjali Deepa Sunita Kavita Lakshmi Yuki Sakura Keiko Mei Ling Amara Ngozi",
+        "Иван Пётр Алексей Сергей Дмитрий Николай Андрей Александр Михаил Владимир Павел Максим Роман Евгений Виктор Юрий Олег Игорь Антон Денис Артём Илья Константин Борис Григорий Василий Фёдор Степан Кирилл Никита Егор Матвей Тимур Руслан Вадим Леонид",
+        "Анна Мария Елена Ольга Наталья Татьяна Ирина Екатерина Светлана Анастасия Юлия Марина Людмила Галина Дарья Ксения Алина Виктория Полина Валентина Софья Алиса Евгения Оксана Лариса Нина Тамара Зоя Маргарита Варвара Кристина Яна Лидия Раиса",
+    )
 )
+_GROUP = {name: names for names in GIVEN_NAMES for name in names}
 _TITLES = r"Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|господин|госпожа"
 
-_CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+"
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞŁŚŻА-ЯЁ", "a-zß-öø-ÿąćęłńśźżа-яё"
+#: A capitalised word; O'Brien, McDonald and Smith-Jones are one each.
+_CAPITAL = rf"[{_UPPER}](?:['’-]?[{_UPPER}]?[{_LOWER}]++)++"
+#: What stands between a given name and a surname: an initial, a particle or a patronymic.
+_BETWEEN = rf"[{_UPPER}]\.|van|von|der|den|de|del|della|di|da|dos|la|le|bin|ibn|al|el|{_CAPITAL}(?<=вич|вна)"
+_CAPITALS = re.compile(rf"(?<![\w'’-]){_CAPITAL}(?: +(?:{_BETWEEN}|{_CAPITAL})(?!\w))+")
+#: Whoever is named after these words is a person, whatever the name.
+_INTRODUCED = re.compile(
+    r"(?<!\w)(?:[Mm]y name is|[Hh]er name is|[Hh]is name is|(?:[Ff]ull |[Ff]irst |[Ll]ast )?[Nn]ame:|(?:[Kk]ind |[Bb]est )?[Rr]egards,|[Ss]incerely,|[Yy]ours truly,|[Ss]igned by|[Mm]ein Name ist|[Ii]ch heiße"
+    rf"|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут)\s+({_CAPITAL}(?: +(?:{_BETWEEN}|{_CAPITAL})(?!\w)){{0,3}})"
+)
+
+#: Phone numbers as countries write them: with a country code, with a leading zero, or as in North America.
+_PHONES = (
+    r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)",
+    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(0\) ?)?\d{1,4}(?:[ ./-]?\d{2,4}){2,5}(?!\w)",
+    r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
+    r"(?<![\w.+/-])00[1-9]\d{0,2}[ .-]\d{1,4}(?:[ ./-]?\d{2,4}){2,4}(?![\w-])",
+    r"(?<![\w.+/-])(?<!\d\d[ .-])0[1-9](?P<two>[ .-])\d\d(?:(?P=two)\d\d){3}(?![\w-]|(?P=two)\d\d(?!\d))",
+    r"(?<![\w.+/-])0[1-9]\d{1,3}(?:[ .-]| ?/ ?)(?:\d{3,4}(?:[ .-]\d{2,4}){1,3}|\d{5,8})(?![\w-]|\.\d)",
+    r"(?<![\w.+/-])0[1-9] \d{4} \d{4}(?![\w-]|\.\d)",
+    r"(?<![\w.+/-])0(?:0[1-9]|[1-9]\d)\d{7,9}(?![\w-]|\.\d)",
+    r"(?<![\w.+/-])(?:1[.-])?[2-9]\d\d(?P<three>[.-])\d{3}(?P=three)\d{4}(?![\w-]|\.\d)",
+    r"(?<![\w.+/-])(?<!\d )(?:1 )?[2-9]\d\d \d{3}[ -]\d{4}(?![\w-]|[ .]\d)",
+)
+#: Other numbers are phone numbers after a word that says so; dates aren't.
+_NUMBER = re.compile(r"(?<![\w.+/-])(?!\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4})\d(?:[ ./-]?\d){6,14}(?![\w-])")
+_PHONE_WORD = re.compile(r"(?<!\w)(?:tele?(?:phone|fon|fax)?|tél(?:éphone)?|tel[eé]fono|(?:mobile|cell|home|work) ?phone|phone|mobile?|móvil|handy|portable|cell|fax|whatsapp|call|тел(?:ефон)?)(?: (?:number|no|nr|is|me at|us at|at))?\W{1,3}$", re.IGNORECASE)
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}"),
     "secret": re.compile(r"(?<![0-9A-Za-z])(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])"),
     "iban": re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"),
-    "phone": re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"),
+    "phone": re.compile(rf"(?=[+(0-9])(?:{'|'.join(_PHONES)})"),
     "card": re.compile(r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"),
     "address": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
     "national_id": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "name": re.compile(rf"(?:(?<!\w)(?:{_TITLES})\.? +(?:{_CAPITAL} +)?|(?<!\w)(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) +){_CAPITAL}"),
+    "name": re.compile(rf"(?<!\w)(?:{_TITLES})\.? +(?:{_CAPITAL} +)?{_CAPITAL}"),
 }
+#: The part of a phone number that stays: the country code, or the digits that tell what sort of number follows.
+_DIALLED_FIRST = re.compile(r"\+\d{1,3}[ .-]?\(0\)|(?:\+|00)\d{1,3}(?=\D)|\+\d|00\d|0\d|1[ .-]\d|\d")
 
 
 class Surrogates:
@@ -77,11 +110,10 @@ class Surrogates:
         return "".join(out)
 
     def _word(self, word: str) -> str:
-        for names in GIVEN_NAMES:
-            if word in names:
-                return names[self.permuted([names.index(word)], [len(names)], "given")[0]]
+        if names := _GROUP.get(word):
+            return names[self.permuted([names.index(word)], [len(names)], "given")[0]]
         new = self._characters(word, "name")
-        while any(new in names for names in GIVEN_NAMES):  # a given name belongs to another; walk on to the next free one
+        while new in _GROUP:  # a given name belongs to another; walk on to the next free one
             new = self._characters(new, "name")
         return new
 
@@ -99,9 +131,8 @@ class Surrogates:
             return ".".join(map(str, self.permuted([int(x) for x in value.split(".")], [256] * 4, kind)))
         if kind == "secret":
             return self._characters(value, kind, ("0123456789abcdef",))
-        if kind == "phone" and value.startswith("+"):
-            country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-            return country + self._characters(value[len(country) :], kind)
+        if kind == "phone" and (start := _DIALLED_FIRST.match(value)):
+            return start[0] + self._characters(value[start.end() :], kind)
         if kind == "card":
             last = max(i for i, c in enumerate(value) if c.isdigit())
             body = self._characters(value[:last], kind)
@@ -115,21 +146,38 @@ def _check_digit(number: str) -> int:
     return -sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10
 
 
+def _named(text: str) -> set[str]:
+    """The words that name people in a text."""
+    words = {w for m in PATTERNS["name"].finditer(text) for w in m[0].split() if not re.fullmatch(rf"(?:{_TITLES})\.?", w)}
+    words.update(w for m in _INTRODUCED.finditer(text) for w in m[1].split())
+    for match in _CAPITALS.finditer(text):
+        given = False
+        for word in match[0].split():
+            if word in _GROUP or word.split("-")[0] in _GROUP:
+                given = True
+            elif re.fullmatch(_BETWEEN, word) is None:
+                if given:
+                    words.add(word)
+                given = False
+            if given:
+                words.add(word)
+    return {w for w in words if re.fullmatch(_CAPITAL, w)}
+
+
 def find_private(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each private value, in order; of overlapping ones the first and longest."""
     found = []
     digits = re.search(r"\d", text) is not None
     for kind, pattern in PATTERNS.items():
         if kind == "name":
-            words = set()
-            for match in pattern.finditer(text):
-                last = match[0].split()
-                words.update(w for w in last if not re.fullmatch(rf"(?:{_TITLES})\.?", w))
             # Later mentions by surname alone are the same person.
-            for word in words:
+            for word in _named(text):
                 found += [(m.start(), m.end(), kind) for m in re.finditer(rf"(?<!\w){re.escape(word)}(?!\w)", text)]
         elif "@" in text if kind == "email" else digits:
             found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
+    if digits:
+        phones = PATTERNS["phone"]
+        found += [(m.start(), m.end(), "phone") for m in _NUMBER.finditer(text) if _PHONE_WORD.search(text[max(m.start() - 25, 0) : m.start()]) and not phones.match(text, m.start())]
     out, end = [], 0
     for start, stop, kind in sorted(found, key=lambda m: (m[0], -m[1])):
         if start >= end:

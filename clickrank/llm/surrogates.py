@@ -68,9 +68,9 @@ PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}"),
     "secret": re.compile(r"(?<![0-9A-Za-z])(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])"),
     "iban": re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"),
+    "address": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|[01]?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|[01]?\d?\d)(?![\w]|\.\d)"),
     "phone": re.compile(rf"(?=[+(0-9])(?:{'|'.join(_PHONES)})"),
     "card": re.compile(r"(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])"),
-    "address": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
     "national_id": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "name": re.compile(rf"(?<!\w)(?:{_TITLES})\.? +(?:{_CAPITAL} +)?{_CAPITAL}"),
 }
@@ -226,8 +226,12 @@ def private_values(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
 
 
 def surrogate_clashes(values: DataFrame) -> DataFrame:
-    """Surrogates that stand for two values of a kind, of which there should be none."""
-    pairs = values.groupBy("kind", "surrogate").agg(F.min("value").alias("value"), F.max("value").alias("other"))
+    """Surrogates that stand for two values of a kind, of which there should be none.
+
+    Addresses that differ in leading zeros only are one value, and share a surrogate.
+    """
+    value = F.when(F.col("kind") == "address", F.regexp_replace("value", r"\b0+(?=\d)", "")).otherwise(F.col("value"))
+    pairs = values.withColumn("value", value).groupBy("kind", "surrogate").agg(F.min("value").alias("value"), F.max("value").alias("other"))
     return pairs.filter("value != other")
 
 

@@ -66,12 +66,16 @@ def chat_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int =
     cell, last_cell = F.floor(F.col("start") / room), F.floor((F.col("start") + F.col("tokens") - 1) / room)
     windows = placed.withColumn("window", F.when(cell == last_cell, 2 * cell).otherwise(2 * last_cell - 1))
 
+    # The first turn of a window carries what the window repeats: all turns before it that begin within the allowance.
+    by_start = Window.partitionBy("conv_id").orderBy("start")
+    earlier = F.collect_list(F.struct("place", "start", "piece")).over(by_start.rangeBetween(-max(history_tokens, 1), -1))
+    opens = F.coalesce(F.lag("window").over(by_start) != F.col("window"), F.lit(True))
+    windows = windows.withColumn("earlier", F.when(opens, earlier))
+
     target = F.when(F.col("role") == target_role, F.struct((F.col("char_start") + F.col("head")).alias("first"), (F.col("char_start") + F.length("piece") - 4).alias("stop")))
     turn = F.struct("place", "start", "char_start", "piece", target.alias("target"))
-    grouped = windows.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system"))
-    earlier = F.lag("turns").over(Window.partitionBy("conv_id").orderBy("window"))
-    first = F.get("turns", F.lit(0))
-    joined = grouped.withColumn("earlier", F.coalesce(earlier, F.slice("turns", F.lit(1), F.lit(0)))).withColumn("begin", first)
+    grouped = windows.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system"), F.first("earlier", ignorenulls=True).alias("earlier"))
+    joined = grouped.withColumn("begin", F.get("turns", F.lit(0)))
     is_system = F.col("system").isNotNull() & (F.col("begin")["place"] > 1)
     history = F.filter("earlier", lambda t: (t["start"] >= F.col("begin")["start"] - history_tokens) & (F.col("system").isNull() | (t["place"] > 1)))
     repeated = F.concat(F.when(is_system, F.array("system")).otherwise(F.array().cast("array<string>")), F.transform(history, lambda t: t["piece"]))

@@ -47,5 +47,20 @@ def test_reads_back(spark, budget):
     assert all(r.text.startswith("<s>[INST]system") for r in windows.filter(windows.conv_id.isin(*systems)).collect())
 
 
+@pytest.mark.parametrize("system", [False, True])
+def test_history_fills_its_allowance(spark, system):
+    # Made-up turns of 100 tokens each.
+    roles = ["system"] * system + ["user", "assistant"] * 40
+    rows = [(1, i, role, f"{i:03d}" + "x" * (400 - len(f"<s>[INST]{role}[/INST]</s>") - 3), "x") for i, role in enumerate(roles)]
+    windows = chat_windows(spark.createDataFrame(rows, SCHEMA)).orderBy("window")
+    seen = 0
+    for r in windows.select("n_repeated", read_turns(windows.text).alias("turns")).collect():
+        numbers = [int(t.text[:3]) for t in r.turns]
+        assert r.n_repeated == (min(seen, 5 + system) if seen else 0)
+        assert numbers[system and seen > 0 :] == list(range(seen - r.n_repeated + (system and seen > 0), seen + len(numbers) - r.n_repeated))
+        seen += len(numbers) - r.n_repeated
+    assert seen == len(rows)
+
+
 def test_empty_table(spark):
     assert window_digests(chat_windows(spark.createDataFrame([], SCHEMA))).count() == 0

@@ -188,6 +188,6 @@ def every_tenth(id_col: str) -> Column:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log-probability under a bigram model of nine tenths of the documents."""
+    """Every document's log-probability under a trigram model of nine tenths of the documents."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return score_texts(docs, every_tenth("doc_id"))
+    return score_texts(docs, every_tenth("doc_id"), order=3)

@@ -70,3 +70,6 @@ def test_held_out_texts_fit_better_than_by_single_words(spark, mid_dir):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 10 == 0) for r in rows)
     held = [r for r in rows if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    bigrams = score_texts(docs, every_tenth("doc_id"), order=2).filter("held_out").agg(F.sum("score")).first()[0]
+    assert sum(r.score for r in held) > bigrams

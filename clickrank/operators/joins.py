@@ -6,11 +6,10 @@ table on one key:
 * If the lookup side is proven small (a bounded row count, checked with a
   limited count), it is broadcast and the fact side never shuffles, so no
   fact key can overload a task.
-* Otherwise the fact side's heavy hitters are found with a map-side combined
-  count. Rows of those few keys join a broadcast of just their lookup rows;
-  the rest take an ordinary shuffle join, which AQE can still split further.
-
-Only a bounded number of hot key values ever reach the driver.
+* Otherwise both sides shuffle on the key and a sub-key. A fact row's sub-key comes
+  from a hash of the row and every lookup row has a copy for each sub-key, so a
+  hot key's rows go to many tasks. Nothing is counted first: the fact table is read
+  once, and a stream joins in the same way.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from pyspark.sql import functions as F
 
 # Largest lookup side broadcast without a shuffle join, in rows.
 BROADCAST_MAX_ROWS = 1_000_000
+# Tasks that one key's rows are spread over in a shuffle join; the lookup side is sent as often.
+SUB_KEYS = 32
 # A fact key is hot when it holds at least this many rows and more than one
 # shuffle partition's fair share.
 HOT_KEY_MIN_ROWS = 100_000
@@ -108,30 +109,23 @@ def lookup_join(
     *,
     how: str = "inner",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-    hot_min_rows: int = HOT_KEY_MIN_ROWS,
     fact_unique: bool = False,
     lookup_small: bool | None = None,
-    hot: list | None = None,
+    sub_keys: int = SUB_KEYS,
 ) -> DataFrame:
     """Equi-join ``fact`` with ``lookup`` on ``key`` without a hot-key straggler.
 
     ``how`` is ``inner`` or ``left`` (fact rows kept). Set ``fact_unique``
     when the fact side has one row per key, which rules out hot keys.
-    ``lookup_small`` passes an already proven size bound of the lookup side,
-    and ``hot`` the fact side's hot keys when the caller has counted them
-    more cheaply (the split only steers the plan; both paths give the same
-    rows).
+    ``lookup_small`` passes an already proven size bound of the lookup side. A key's
+    rows are spread over ``sub_keys`` tasks at most; equal rows stay together.
     """
     if lookup_small is None:
         lookup_small = has_at_most(lookup, broadcast_max_rows)
     if lookup_small:
         return fact.join(F.broadcast(lookup), key, how)
-    # A stream cannot be counted up front; its micro-batches join as usual.
-    if hot is None:
-        hot = [] if (fact_unique or fact.isStreaming) else hot_keys(fact, key, hot_min_rows)
-    if not hot:
+    if fact_unique:
         return fact.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(lookup, key, how)
-    return hot_part.unionByName(cold_part)
+    spread_fact = fact.withColumn("_sub_key", F.pmod(F.xxhash64(*fact.columns), F.lit(sub_keys)))
+    copies = lookup.withColumn("_sub_key", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(sub_keys - 1).cast("bigint"))))
+    return spread_fact.join(copies, [key, "_sub_key"], how).drop("_sub_key")

@@ -141,5 +141,8 @@ def ascending_item_lists(pairs: DataFrame, key: str = "uid") -> DataFrame:
 
 
 def sort_by_user(df: DataFrame, key: str = "uid") -> DataFrame:
-    """Global sort by member id as text (``"10"`` before ``"2"``)."""
-    return df.orderBy(F.col(key).cast("string"))
+    """Global sort by member id as text (``"10"`` before ``"2"``), then by item id.
+
+    The item id lets the sort's ranges cut through a member with many rows.
+    """
+    return df.orderBy(F.col(key).cast("string"), *(c for c in df.columns if c == "itemid"))

@@ -3,6 +3,7 @@ against straightforward versions on hand-built rows with one hot key."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -16,14 +17,14 @@ def skewed_pairs(spark, hot_rows=600, cold_users=40):
     return spark.createDataFrame(rows, "uid string, itemid bigint, margin double")
 
 
-def test_lookup_join_hot_split_matches_plain_join(spark):
+def test_lookup_join_by_sub_keys_matches_plain_join(spark):
     fact = skewed_pairs(spark)
     lookup = spark.createDataFrame([("hot", 1)] + [(f"u{u}", u) for u in range(0, 40, 2)], "uid string, v int")
     plain = sorted(fact.join(lookup, "uid").collect())
-    split = joins.lookup_join(fact, lookup, "uid", broadcast_max_rows=1, hot_min_rows=100)
+    split = joins.lookup_join(fact, lookup, "uid", broadcast_max_rows=1)
     assert sorted(split.collect()) == plain
     left_plain = sorted(map(tuple, fact.join(lookup, "uid", "left").collect()), key=repr)
-    left_split = joins.lookup_join(fact, lookup, "uid", how="left", broadcast_max_rows=1, hot_min_rows=100)
+    left_split = joins.lookup_join(fact, lookup, "uid", how="left", broadcast_max_rows=1)
     assert sorted(map(tuple, left_split.collect()), key=repr) == left_plain
 
 
@@ -89,12 +90,45 @@ def test_sort_by_user_is_text_order(spark):
     assert [r.uid for r in ranking.sort_by_user(df).collect()] == ["10", "100", "2", "20"]
 
 
-def test_given_hot_keys_skip_counting_and_match(spark):
-    fact = skewed_pairs(spark)
-    lookup = spark.createDataFrame([("hot", 1)] + [(f"u{u}", u) for u in range(40)], "uid string, v int")
-    plain = sorted(map(tuple, fact.join(lookup, "uid").collect()), key=repr)
-    split = joins.lookup_join(fact, lookup, "uid", lookup_small=False, hot=["hot", "u3"])
-    assert sorted(map(tuple, split.collect()), key=repr) == plain
+@pytest.fixture()
+def plain_shuffles(spark):
+    """No automatic broadcasts and no merged partitions, as with tables too large for either."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_lookup_join_spreads_a_hot_key(spark, plain_shuffles):
+    fact = spark.range(6000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("uid"), F.col("id").alias("itemid"))
+    lookup = fact.select("uid").distinct().withColumn("v", F.lit(1))
+    joined = joins.lookup_join(fact, lookup, "uid", lookup_small=False)
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 2 * 6000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_training_reads_the_log_once_with_large_profiles(spark, small_dir, plain_shuffles, monkeypatch):
+    from clickrank.plans import inputs
+
+    expected = sorted(map(tuple, inputs.JobInputs(spark, small_dir).training().collect()), key=repr)
+    monkeypatch.setattr(inputs, "BROADCAST_MAX_ROWS", 10)
+    counted = []
+    monkeypatch.setattr(joins, "hot_keys", lambda *a, **k: counted.append(a) or [])
+    training = inputs.JobInputs(spark, small_dir).training()
+    plan = training._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and not counted
+    assert sum("FileScan" in line and "user_action" in line for line in plan.splitlines()) == 1
+    assert sorted(map(tuple, training.collect()), key=repr) == expected
+
+
+def test_sort_by_user_cuts_through_a_hot_member(spark, plain_shuffles):
+    rows = spark.range(8000).select(F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("uid"), F.col("id").alias("itemid"))
+    ordered = ranking.sort_by_user(rows)
+    assert ordered.where("uid = 'hot'").select(F.spark_partition_id()).distinct().count() > 2
+    found = [r.uid for r in ordered.collect()]
+    assert found == sorted(found) and len(found) == 8000
 
 
 def test_training_rows_same_without_broadcast(spark, small_dir):
@@ -104,11 +138,7 @@ def test_training_rows_same_without_broadcast(spark, small_dir):
     inp = JobInputs(spark, small_dir)
     broadcast = inp.training()
     shuffled = feat.build_training_set(
-        inp.labelled(), inp.users, inp.items, users_small=False, items_small=False, hot_users=inp.hot_play_members
-    )
-    forced_hot = feat.build_training_set(
-        inp.labelled(), inp.users, inp.items, users_small=False, items_small=False, hot_users=["700000001"]
+        inp.labelled(), inp.users, inp.items, users_small=False, items_small=False
     )
     expected = sorted(map(tuple, broadcast.collect()), key=repr)
     assert sorted(map(tuple, shuffled.collect()), key=repr) == expected
-    assert sorted(map(tuple, forced_hot.collect()), key=repr) == expected

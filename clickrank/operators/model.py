@@ -14,10 +14,14 @@ so scoring stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,21 +71,14 @@ def check_training_rows(training: DataFrame, label: str = "label", slots: list[s
     return stats.asDict()
 
 
-def train_click_model(
-    training: DataFrame,
-    max_iter: int = 1,
-    tol: float = 1e-6,
-    label: str = "label",
-    slots: list[str] = FEATURE_SLOTS,
-) -> LogisticRegressionModel:
-    """Fit the click model on labelled feature rows.
-
-    Empty input, a single label class or a NULL feature raise
-    :class:`TrainingDataError` before any fitting. The label, the assembled
-    vector and a NULL-feature flag are persisted (memory, spilling to disk)
-    in one pass that also runs the check, so the joins behind the training
-    rows run once; MLlib's passes then read that copy, which is released
-    afterwards.
+@contextmanager
+def training_matrix(training: DataFrame, label: str = "label", slots: list[str] = FEATURE_SLOTS) -> Iterator[tuple[DataFrame, dict]]:
+    """Training rows as a persisted ``(label, features)`` matrix, and its counts from the check.
+
+    Empty input, a single label class or a NULL feature raise :class:`TrainingDataError`.
+    The check fills the cache (memory, spilling to disk), so the joins behind the
+    rows run once however many fits and evaluations follow. It is released on leaving,
+    also after a failure.
     """
     prepared = training.select(
         F.col(label).cast("double").alias("label"), *slots, _null_flag(slots).alias("_null_feature")
@@ -90,21 +87,43 @@ def train_click_model(
     vectors = assembler.transform(prepared).select("label", "features", "_null_feature")
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_training_rows(vectors, "label", None)
-        lr = LogisticRegression(
-            maxIter=max_iter,
-            tol=tol,
-            regParam=0.0,
-            elasticNetParam=0.0,
-            standardization=True,
-            fitIntercept=True,
-            family="binomial",
-        )
-        return lr.fit(vectors)
+        counts = check_training_rows(vectors, "label", None)
+        yield vectors, counts
     finally:
         vectors.unpersist()
 
 
+def fit_click_model(matrix: DataFrame, max_iter: int = 1, tol: float = 1e-6) -> LogisticRegressionModel:
+    """Fit the click model on the rows of a :func:`training_matrix`."""
+    lr = LogisticRegression(
+        maxIter=max_iter,
+        tol=tol,
+        regParam=0.0,
+        elasticNetParam=0.0,
+        standardization=True,
+        fitIntercept=True,
+        family="binomial",
+    )
+    return lr.fit(matrix)
+
+
+def train_click_model(
+    training: DataFrame,
+    max_iter: int = 1,
+    tol: float = 1e-6,
+    label: str = "label",
+    slots: list[str] = FEATURE_SLOTS,
+) -> LogisticRegressionModel:
+    """Check labelled feature rows and fit the click model on them."""
+    with training_matrix(training, label, slots) as (matrix, _):
+        return fit_click_model(matrix, max_iter, tol)
+
+
+def score_matrix(matrix: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """``label``, ``margin`` and ``prediction`` of each row of a :func:`training_matrix`."""
+    return model.transform(matrix).select("label", vector_to_array("rawPrediction")[1].alias("margin"), "prediction")
+
+
 def coefficients(model: LogisticRegressionModel) -> list[float]:
     return [float(x) for x in model.coefficients.toArray()]
 

@@ -57,15 +57,11 @@ def rerank_with_saved_model(
 def model_drift_report(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Today's model beside a saved one: each feature's direction, and both models' AUC on all rows."""
     previous = mdl.load_model(model_path or save_earlier_model(spark, data_dir))
-    training = JobInputs(spark, data_dir).training().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        current = mdl.train_click_model(training)
-        columns = []
-        for model in (previous, current):
-            auc = mdl.area_under_roc(training.select("label", mdl.margin(model).alias("margin")), "margin")
+    columns = []
+    with mdl.training_matrix(JobInputs(spark, data_dir).training()) as (matrix, _):
+        for model in (previous, mdl.fit_click_model(matrix)):
+            auc = mdl.area_under_roc(mdl.score_matrix(matrix, model), "margin")
             columns.append([*((name, direction) for name, _, direction in mdl.coefficient_table(model)[:-1]), ("auc", auc)])
-    finally:
-        training.unpersist()
     rows = [(name, before, now) for (name, before), (_, now) in zip(*columns, strict=True)]
     return spark.createDataFrame(rows, "feature string, previous double, current double")
 

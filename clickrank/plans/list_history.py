@@ -1,13 +1,13 @@
 """Published lists kept as dated versions, to compare runs and take a bad one back.
 
 A version is never written over: writing a date again adds a later copy, and reads
-take the last one. So a run that stops part-way leaves the history as it was.
+take the last finished one, be it empty. So a run that stops part-way leaves the
+history as it was.
 """
 
 from __future__ import annotations
 
 import datetime
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from clickrank.operators import sinks
 from clickrank.plans.inputs import JobInputs
 from clickrank.plans.rerank import OFFLINE_RERANK_SQL, offline_rerank
+from clickrank.sources.copies import finished_writes, new_copy, read_parts
 from clickrank.workspace import new_location
 
 
 def add_version(published: DataFrame, history: str, run_date: datetime.date) -> None:
-    """Store a published table as the version of ``run_date``; it takes the place of an earlier copy unless it is empty."""
-    published.write.parquet(f"{history}/run_date={run_date}/written={time.time_ns()}")
+    """Store a published table as the version of ``run_date``, in the place of an earlier one."""
+    published.select("row_key", "after_lr").write.parquet(new_copy(f"{history}/run_date={run_date}"))
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """All versions: ``run_date, row_key, after_lr``."""
-    copies = spark.read.schema("row_key string, after_lr string, run_date date, written bigint").parquet(history)
-    last = copies.groupBy("run_date").agg(F.max("written").alias("written"))  # a row for each run
-    return copies.join(F.broadcast(last), ["run_date", "written"]).select("run_date", "row_key", "after_lr")
+    last = {copy.rsplit("/", 1)[0]: copy for copy in finished_writes(spark, f"{history}/run_date=*/written=*")}
+    rows = read_parts(spark, history, list(last.values()), "row_key string, after_lr string, run_date date, written bigint")
+    return rows.select("run_date", "row_key", "after_lr")
 
 
 def restore_version(spark: SparkSession, history: str, run_date: datetime.date, output: str | None = None) -> DataFrame:

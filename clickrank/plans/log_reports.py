@@ -10,8 +10,11 @@ task.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickrank.functions.cells import utc_day
 from clickrank.operators import sinks
@@ -20,6 +23,7 @@ from clickrank.operators.joins import bounded_broadcast
 from clickrank.plans import sql_fragments as q
 from clickrank.plans.inputs import JobInputs
 from clickrank.schemas import ACTION_LOG, CLICK_THRESHOLD_SECONDS
+from clickrank.sources.copies import finished_writes, folders, new_copy, read_parts
 from clickrank.sources.tables import read_declared, table_path
 from clickrank.workspace import new_location
 
@@ -478,29 +482,48 @@ SELECT (SELECT count(DISTINCT id) FROM video_content) AS videos,
 
 
 def training_set_by_day(
-    spark: SparkSession, data_dir: str, output: str | None = None, days: list | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, days: list[datetime.date] | None = None
 ) -> DataFrame:
-    """Write training rows into one folder per UTC day of play.
+    """Write training rows into one folder per UTC day of play; return those of all days.
 
-    With ``days`` set, only those days are (re)written: dynamic partition
-    overwrite replaces exactly the day folders present in the new rows and
-    leaves all other days alone.
+    With ``days`` set, only those days are rewritten: their new rows, if any are left, take
+    the place of the old ones, and all other days stay. Only plays of these days are read.
+    A run that was stopped changes nothing and can be repeated.
     """
     training = JobInputs(spark, data_dir).training(keep=("action_time",))
-    rows = training.withColumn("day", utc_day("action_time")).drop("action_time")
+    out = (output or new_location(spark, "training_by_day")).rstrip("/")
+    copy = new_copy(f"{out}/rows")
     if days is not None:
-        rows = rows.where(F.col("day").isin(days))
-    out = output or new_location(spark, "training_by_day")
+        # A range of times reaches the scan, which days worked out from them do not.
+        begin, end = ((day - datetime.date(1970, 1, 1)).days * 86_400 for day in (min(days), max(days)))
+        in_range = F.col("action_time").between(F.timestamp_seconds(F.lit(begin)), F.timestamp_seconds(F.lit(end + 86_400)))
+        training = training.where(in_range & utc_day("action_time").isin(days))
+        # Which days the copy replaces, as a day may have no rows any more.
+        replaced = spark.createDataFrame([(day, 1) for day in days], "day date, replaced int")
+        replaced.write.partitionBy("day").parquet(f"{out}/replaced/{copy.rsplit('/', 1)[1]}")
+    rows = training.withColumn("day", utc_day("action_time")).drop("action_time")
     # No shuffle by day: a busy day would land in one task. Each task writes
     # its own file per day it holds.
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(out)
-    )
-    back = spark.read.parquet(out)
-    return back.select("day", *[c for c in training.columns if c != "action_time"])
+    rows.write.partitionBy("day").parquet(copy)
+    return read_training_days(spark, out, rows.schema)
+
+
+def day_folders(spark: SparkSession, output: str) -> dict[str, str]:
+    """Where the rows of each day are that :func:`training_set_by_day` wrote to ``output``."""
+    current: dict[str, str] = {}
+    for copy in finished_writes(spark, f"{output}/rows/written=*"):
+        name = copy.rsplit("/", 1)[1]
+        replaced = folders(spark, f"{output}/replaced/{name}/day=*")
+        gone = {folder.rsplit("/", 1)[1] for folder in replaced} if replaced else set(current)
+        new = {folder.rsplit("/", 1)[1]: folder for folder in folders(spark, f"{copy}/day=*")}
+        current = {day: folder for day, folder in current.items() if day not in gone} | new
+    return current
+
+
+def read_training_days(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The training rows of all days at ``output``; ``schema`` is theirs, ``day`` included."""
+    rows = read_parts(spark, f"{output}/rows", list(day_folders(spark, output).values()), schema)
+    return rows.select("day", *(c for c in schema.names if c != "day"))
 
 
 TRAINING_SET_BY_DAY_SQL = (

@@ -30,6 +30,7 @@ from clickrank.operators.joins import HOT_KEY_MIN_ROWS, spread
 from clickrank.plans import sql_fragments as q
 from clickrank.plans.inputs import JobInputs
 from clickrank.schemas import CLICK_THRESHOLD_SECONDS
+from clickrank.sources.copies import new_copy, read_last_copy
 from clickrank.workspace import new_location
 
 
@@ -258,11 +259,12 @@ def top_k_per_user(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return top.select("uid", "itemid", "noclick", "position")
 
 
-def _quarantine(inp: JobInputs, out: str) -> None:
+def _quarantine(inp: JobInputs, copy: str) -> None:
     """Write the rows the job set aside, next to its output."""
-    inp.candidate_parsing("als").quarantine.write.mode("errorifexists").parquet(f"{out}-quarantine/candidate_lists")
-    inp.user_decoding.quarantine.write.mode("errorifexists").parquet(f"{out}-quarantine/user_profile")
-    inp.item_decoding.quarantine.write.mode("errorifexists").parquet(f"{out}-quarantine/item_profile")
+    output, name = copy.rsplit("/", 1)
+    inp.candidate_parsing("als").quarantine.write.mode("errorifexists").parquet(f"{output}-quarantine/{name}/candidate_lists")
+    inp.user_decoding.quarantine.write.mode("errorifexists").parquet(f"{output}-quarantine/{name}/user_profile")
+    inp.item_decoding.quarantine.write.mode("errorifexists").parquet(f"{output}-quarantine/{name}/item_profile")
 
 
 def publish_ranked_lists(
@@ -279,12 +281,13 @@ def publish_ranked_lists(
 
     Members with at least one scored candidate get their new list (all of
     it, or the best ``k``); other rows of the published table stay as they
-    were. The merged table goes to ``output`` (a new location by default),
-    never over the input; rows set aside (malformed list cells, undecodable
-    profile rows) go to ``<output>-quarantine/``. The result depends only on
-    the inputs, so a run stopped part-way is simply run again into a fresh
-    location and yields the same table. ``tables`` names inputs to read from
-    the catalogue instead of the folder.
+    were. The merged table is added to ``output`` (a new location by default) as a
+    new copy, never over the input or an earlier copy; rows set aside (malformed list
+    cells, undecodable profile rows) go to a folder of the same name in
+    ``<output>-quarantine``. The result depends only on the inputs, so a run stopped
+    part-way is simply repeated with the same ``output``; :func:`read_published`
+    gives the latest finished table. ``tables`` names inputs to read from the
+    catalogue instead of the folder.
     """
     with JobInputs(spark, data_dir, cache_lookups=True, tables=tables) as inp:
         model = _fit(inp, max_iter, model_path)
@@ -296,10 +299,15 @@ def publish_ranked_lists(
         # The lists are grouped by member, so the update holds each key once.
         update = sinks.list_cells(lists, "after_lr")
         merged = sinks.merge_cells(inp.table("recall_result"), update, update_unique=True)
-        out = output or new_location(spark, "recall_result")
+        copy = new_copy(output or new_location(spark, "recall_result"))
         if quarantine:
-            _quarantine(inp, out)
-        return sinks.write_keyed(merged, out)
+            _quarantine(inp, copy)
+        return sinks.write_keyed(merged, copy)
+
+
+def read_published(spark: SparkSession, output: str) -> DataFrame:
+    """The published table that the latest finished run left at ``output``."""
+    return read_last_copy(spark, output)
 
 
 def offline_rerank(spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None) -> DataFrame:

@@ -30,6 +30,7 @@ from clickrank.plans import sql_fragments as q
 from clickrank.plans.inputs import JobInputs
 from clickrank.schemas import ACTION_LOG, CANDIDATE_TABLE, CLICK_THRESHOLD_SECONDS
 from clickrank.sources.candidates import parse_list_cells
+from clickrank.sources.copies import finished_writes
 from clickrank.sources.tables import table_path
 from clickrank.workspace import new_location
 
@@ -75,12 +76,6 @@ def write_upsert_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` was completed."""
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current state of an upsert log: each key's row from its latest batch."""
     log = spark.read.parquet(path)
@@ -299,6 +294,7 @@ def stream_rerank_new_candidates(
     stored one; each batch upserts the lists of the members it carried. Of
     several lists for one member the last to arrive wins, by file time, then
     file name and place in the file; one without a scored candidate changes nothing.
+    Malformed lists go to ``<output>-quarantine`` with their text.
     Returns the published table as of the end of the available input.
     """
     inp = JobInputs(spark, data_dir)
@@ -309,12 +305,14 @@ def stream_rerank_new_candidates(
 
     # The stored table is the starting version; a restarted job keeps it. If its write
     # was cut off it is added again: a row that is there twice reads as one.
-    if not _written(spark, f"{out}/batch_id=-1"):
+    if not finished_writes(spark, f"{out}/batch_id=-1"):
         inp.table("recall_result").write.mode("append").parquet(f"{out}/batch_id=-1")
 
     def republish(batch: DataFrame, batch_id: int) -> None:
-        lists = parse_list_cells(batch.withColumn("list", F.struct("row_key", "arrival")), "als", "list").lists
-        lists = lists.select("uid.arrival", F.col("uid.row_key").alias("uid"), "itemlist").persist()
+        batch = batch.persist()
+        parsed = parse_list_cells(batch.withColumn("list", F.struct("row_key", "arrival")), "als", "list")
+        write_upsert_batch(parsed.quarantine.select("row_key.row_key", "raw"), f"{out}-quarantine", batch_id)
+        lists = parsed.lists.select("uid.arrival", F.col("uid.row_key").alias("uid"), "itemlist").persist()
         sizes = lists.groupBy("uid").agg(F.max(F.size("itemlist")).alias("_n")).where("_n > 0")
         hot = hot_keys_from_counts(sizes, "uid", "_n")
         cands = feat.build_candidate_features(lists, users, items, users_small, items_small, keep=("arrival",))
@@ -322,6 +320,7 @@ def stream_rerank_new_candidates(
         ordered = ranking.ordered_item_lists(mdl.score_pairs(last, model, keep_margin=True), hot=hot)
         write_upsert_batch(sinks.list_cells(ordered, "after_lr"), out, batch_id)
         lists.unpersist()
+        batch.unpersist()
 
     lists_stream = read_stream(spark, source or table_path(data_dir, "recall_history"), CANDIDATE_TABLE, max_files_per_trigger)
     arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")

@@ -79,6 +79,8 @@ def test_history_replaces_restores_and_compares(spark, scratch_dir):
     list_history.add_version(table(a="2", b=None, d="4"), history, DAY)
     assert list_history.read_history(spark, history).count() == 6
     assert tuple(list_history.compare_versions(spark, history, before, DAY).first()) == (1, 1, 1, 1)
+    list_history.add_version(table(a="1").limit(0), history, DAY)
+    assert {r.run_date for r in list_history.read_history(spark, history).collect()} == {before}
     restored = list_history.restore_version(spark, history, before).collect()
     assert {r.row_key: r.after_lr for r in restored} == {"a": "1", "b": None, "c": "3"}
     with pytest.raises(ValueError, match="no version"):
@@ -89,7 +91,7 @@ def test_the_last_of_two_lists_in_a_batch_wins(spark, small_dir, scratch_dir):
     scored = rerank.build_candidate_features(spark, small_dir).select("uid", "itemid")
     member = scored.first().uid
     one, two = [r.itemid for r in scored.where(f"uid = '{member}'").select("itemid").distinct().orderBy("itemid").limit(2).collect()]
-    lists = [(member, f"WrappedArray({one})", None), (member, f"WrappedArray({two})", None), (member, "WrappedArray()", None)]
+    lists = [("bad", "List(1)", None), (member, f"WrappedArray({one})", None), (member, f"WrappedArray({two})", None), (member, "WrappedArray()", None)]
     spark.createDataFrame(lists, "row_key string, als string, hot string").coalesce(1).write.parquet(f"{scratch_dir}/lists")
     out = f"{scratch_dir}/published"
     stored = spark.read.parquet(f"{small_dir}/recall_result.parquet")
@@ -97,4 +99,5 @@ def test_the_last_of_two_lists_in_a_batch_wins(spark, small_dir, scratch_dir):
     os.remove(f"{out}/batch_id=-1/_SUCCESS")  # as a first write that was cut off leaves it
     published = streaming_jobs.stream_rerank_new_candidates(spark, small_dir, out, source=f"{scratch_dir}/lists").collect()
     assert {r.row_key: r.after_lr for r in published}[member] == f"WrappedArray({two})"
+    assert [tuple(r)[:2] for r in spark.read.parquet(f"{out}-quarantine").collect()] == [("bad", "List(1)")]
     assert {r.row_key for r in published} == {r.row_key for r in stored.collect()} | {member} and len(published) == len({r.row_key for r in published})

@@ -13,7 +13,9 @@ state and adds up the weights.
 
 The model grows with the corpus, so no task holds it: each shard of documents
 gets the corpus counts of its own n-grams and compiles the part of the automaton
-that its texts can reach.
+that its texts can reach, laid out along them. Words and pairs of words are exchanged
+first. A longer n-gram can be in another shard only if all its pairs are, so only
+such ones are exchanged after them.
 """
 
 from __future__ import annotations
@@ -31,7 +33,11 @@ STRENGTH = 30.0
 #: Pseudo-count of every word, and of one unknown word, in the lowest order.
 WORD_PRIOR = 0.1
 #: Text in one shard: its automaton takes about 30 bytes for each byte of text.
-SHARD_BYTES = 5 << 20
+SHARD_BYTES = 7 << 20
+#: Distinct words of batches of texts that a task gathers before it sends them on.
+WAITING_WORDS = 4_000_000
+#: Tokens whose arcs are turned into Python numbers at a time.
+STRETCH = 1 << 16
 
 _BEGIN, _END = np.uint64(0x5BD1E995B5297A4D), np.uint64(0x68E31DA41B56C4E9)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -51,24 +57,36 @@ class _Tokens:
         self.place = np.arange(len(self.hashes)) - np.repeat(self.first[:-1], sizes)
         self.text = np.repeat(np.arange(len(sizes)), sizes)
 
-    def grams(self, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For 1 to ``order`` tokens: where such an n-gram ends, and its key."""
-        out, keys = [(np.arange(len(self.hashes)), self.hashes)], self.hashes
-        for n in range(2, order + 1):
-            keys = wordhash.mix(np.concatenate([keys[:1], keys[:-1]]) * _STEP + self.hashes + np.uint64(n))
-            ends = np.flatnonzero(self.place >= n - 1)
-            out.append((ends, keys[ends]))
-        return out
+    def grams(self, first: int, last: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """For ``first`` to ``last`` tokens: where such n-grams end, and their keys."""
+        ends, found, keys = [], [], self.hashes
+        for n in range(1, last + 1):
+            if n > 1:
+                keys = wordhash.mix(np.concatenate([keys[:1], keys[:-1]]) * _STEP + self.hashes + np.uint64(n))
+            if n >= first:
+                ends.append(np.flatnonzero(self.place >= n - 1))
+                found.append(keys[ends[-1]])
+        return ends, found
 
 
 def _vocabulary(docs: DataFrame, text: str, shards: int) -> tuple[int, int]:
     """Tokens and distinct tokens of the texts, end marks included."""
 
     def counted(batches):
+        """A task's words, sent once it has many of them or has read all its texts."""
+        keys, counts, waiting = [], [], 0
         for batch in batches:
             tokens = _Tokens(pa.chunked_array([batch.column(0)]))
-            found = exchange.merged([tokens.hashes[tokens.place > 0]])
-            yield from exchange.count_rows(exchange.packed(0, shards, *found)).to_batches()
+            for mine, new in zip((keys, counts), exchange.merged([tokens.hashes[tokens.place > 0]]), strict=True):
+                mine.append(new)
+            waiting += len(keys[-1])
+            if waiting > WAITING_WORDS:
+                yield from sent(keys, counts)
+                keys, counts, waiting = [], [], 0
+        yield from sent(keys, counts)
+
+    def sent(keys, counts):
+        return exchange.count_rows(exchange.packed(0, shards, *exchange.merged(keys, counts))).to_batches() if keys else []
 
     def added(table: pa.Table) -> pa.Table:
         keys = np.unique(np.concatenate([exchange.unpack_keys(x) for x in table["keys"].to_pylist()]))
@@ -81,52 +99,37 @@ def _vocabulary(docs: DataFrame, text: str, shards: int) -> tuple[int, int]:
 
 
 class _Automaton:
-    """The states and arcs that the n-grams of some texts can reach."""
-
-    def __init__(self, grams, count_of, tokens: int, words: int, strength: float):
-        order, size = len(grams), len(grams[0][0])
-        base = tokens + WORD_PRIOR * (words + 1)
-        offset, arcs, weights, targets = 1, [], [], []
-        fail, fail_weight = [np.zeros(1, dtype=np.int64)], [np.zeros(1)]
-        shorter = None
-        for n, (ends, keys) in enumerate(grams, 1):
-            distinct, example, gram = np.unique(keys, return_index=True, return_inverse=True)
-            example, count = ends[example], count_of(distinct)
-            at = np.zeros(size, dtype=np.int64)
-            at[ends] = gram
-            if n == 1:
-                self.words, self.n_words, self.count = at, len(distinct), count
-                chance, source, below, seen = (count + WORD_PRIOR) / base, np.zeros(len(distinct), dtype=np.int64), np.zeros(len(distinct), dtype=np.int64), np.ones(len(distinct), dtype=bool)
-            else:
-                context = shorter["at"][example - 1]
-                chance = (count + strength * shorter["chance"][shorter["at"][example]]) / (shorter["count"][context] + strength)
-                source, below, seen = shorter["offset"] + context, shorter["offset"] + shorter["at"][example], count > 0
-            if n < order:
-                state = np.where(count > 0, offset + np.arange(len(distinct)), below)
-                fail.append(below)
-                fail_weight.append(np.log10(strength / (count + strength)))
-            else:
-                state = np.where(count > 0, below, 0)
-            arcs.append((source * self.n_words + self.words[example])[seen])
-            weights.append(np.log10(chance)[seen])
-            targets.append(state[seen])
-            shorter = {"at": at, "chance": chance, "count": count, "offset": offset}
-            offset += len(distinct) if n < order else 0
-        self.word_score = np.log10((self.count + WORD_PRIOR) / base)
-        self.weight, self.target = np.concatenate(weights).tolist(), np.concatenate(targets).tolist()
-        self.fail, self.fail_weight = np.concatenate(fail).tolist(), np.concatenate(fail_weight).tolist()
-        self.arc = dict(zip(np.concatenate(arcs).tolist(), range(len(self.weight)), strict=True))
-
-    def score(self, words: list[int]) -> float:
-        """Log-probability of the words after the first, which sets the state to start from."""
-        arc, weight, target, fail, fail_weight, n = self.arc, self.weight, self.target, self.fail, self.fail_weight, self.n_words
-        state, total = target[arc[words[0]]], 0.0
-        for word in words[1:]:
-            while (found := arc.get(state * n + word)) is None:
-                total += fail_weight[state]
-                state = fail[state]
-            total += weight[found]
-            state = target[found]
+    """The states and arcs that some texts can reach, laid out along their tokens.
+
+    A state is an n-gram met in training, known by its length where it ends. The token
+    after it has an arc from the state if training has the n-gram longer by this token.
+    """
+
+    def __init__(self, counts: list[np.ndarray], tokens: int, words: int, strength: float):
+        """``counts`` has, for each length and token, how often training has the n-gram that ends there."""
+        word_chance = (counts[0] + WORD_PRIOR) / (tokens + WORD_PRIOR * (words + 1))
+        self.word_score = np.log10(word_chance)
+        self.highest = np.where(counts[0] > 0, max(len(counts) - 1, 0), 0)  # a word not met leads to the empty state
+        chance, arcs, fails = word_chance, [self.word_score], [np.zeros(len(word_chance))]
+        for shorter, count in zip(counts[:-1], counts[1:], strict=True):
+            context = np.concatenate([shorter[:1], shorter[:-1]])
+            chance = (count + strength * chance) / (context + strength)
+            arcs.append(np.where(count > 0, np.log10(chance), np.nan))
+            fails.append(np.log10(strength / (context + strength)))
+        self.arcs, self.fails = arcs, fails
+
+    def score(self, first: int, last: int) -> float:
+        """Log-probability of the tokens after ``first``, which sets the state to start from."""
+        state, total = min(int(self.highest[first]), 1), 0.0
+        for start in range(first + 1, last, STRETCH):
+            part = slice(start, min(start + STRETCH, last))
+            rows = (np.stack([x[part] for x in of_length], axis=1).tolist() for of_length in (self.arcs, self.fails))
+            for arcs, fails, highest in zip(*rows, self.highest[part].tolist(), strict=True):
+                while (weight := arcs[state]) != weight:  # no arc
+                    total += fails[state]
+                    state -= 1
+                total += weight
+                state = state + 1 if state < highest else highest
         return total
 
 
@@ -144,39 +147,75 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 2, strength: flo
     tokens, words = _vocabulary(texts.filter(~F.col("held_out")), "text", shards)
     by_shard = texts.withColumn("shard", exchange.shard_of(shards, "id", "text")).groupBy("shard")
 
-    def counted(table: pa.Table) -> pa.Table:
+    def tallied(table: pa.Table, found: _Tokens, ends: np.ndarray, keys: np.ndarray):
+        """Distinct keys, how many of each the shard adds to training, and each key's place among them."""
+        distinct, at = np.unique(keys, return_inverse=True)
+        learned = ~np.asarray(table["held_out"])[found.text[ends]]
+        return distinct, np.bincount(at, weights=learned, minlength=len(distinct)), at
+
+    def short(table: pa.Table, found: _Tokens):
+        ends, keys = found.grams(1, min(order, 2))
+        return ends, *tallied(table, found, np.concatenate(ends), np.concatenate(keys))
+
+    def elsewhere(found: _Tokens, ends: list[np.ndarray], held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Longer n-grams: where they end, their keys, and whether another shard can have them."""
+        pairs = np.zeros(len(found.hashes), dtype=bool)
+        pairs[ends[1]] = held[len(ends[0]) :]
+        longer, keys = found.grams(3, order)
+        for n, at in enumerate(longer, 3):
+            longer[n - 3] = (at, np.logical_and.reduce([pairs[at - k] for k in range(n - 1)]))
+        return *(np.concatenate(x) for x in zip(*longer, strict=True)), np.concatenate(keys)
+
+    def count_short(table: pa.Table) -> pa.Table:
+        _, distinct, counts, _ = short(table, _Tokens(table["text"]))
+        return exchange.count_rows(exchange.packed(table["shard"][0].as_py(), shards, distinct, counts))
+
+    def count_longer(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table):
+            return exchange.count_rows([])
         found = _Tokens(table["text"])
-        learned = ~np.asarray(table["held_out"])[found.text]
-        keys, counts = [], []
-        for ends, key in found.grams(order):
-            distinct, at = np.unique(key, return_inverse=True)
-            keys.append(distinct)
-            counts.append(np.bincount(at, weights=learned[ends], minlength=len(distinct)))
-        return exchange.count_rows(exchange.packed(table["shard"][0].as_py(), shards, *exchange.merged(keys, counts)))
+        ends, _, _, at = short(table, found)
+        places, shared, keys = elsewhere(found, ends, exchange.held_elsewhere(answers)[at])
+        distinct, counts, _ = tallied(table, found, places[shared], keys[shared])
+        return exchange.count_rows(exchange.packed(table["shard"][0].as_py(), shards, distinct, counts))
 
     def scored(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = _Tokens(table["text"])
-        grams = found.grams(order)
-        keys = exchange.merged([np.unique(key) for _, key in grams])[0]
-        totals = exchange.answered(answers, "counts").astype(np.float64)
-        automaton = _Automaton(grams, lambda distinct: totals[np.searchsorted(keys, distinct)], tokens, words, strength)
+        late = np.asarray(answers["bucket"]) >= shards
+        early, late = answers.filter(pa.array(~late)), answers.filter(pa.array(late))
+        ends, _, _, at = short(table, found)
+        counts = np.zeros((order, len(found.hashes)))
+        totals = exchange.answered(early, "counts")[at]
+        for n, places in enumerate(ends):
+            counts[n, places], totals = totals[: len(places)], totals[len(places) :]
+        if order > 2:
+            places, shared, keys = elsewhere(found, ends, exchange.held_elsewhere(early)[at])
+            total = np.zeros(len(keys))
+            for chosen, answer in ((shared, exchange.answered(late, "counts")), (~shared, None)):
+                _, own, at = tallied(table, found, places[chosen], keys[chosen])
+                total[chosen] = (own if answer is None else answer)[at]
+            for n, size in enumerate((np.sum(found.place >= n - 1) for n in range(3, order + 1)), 2):
+                counts[n, places[:size]] = total[:size]
+                places, total = places[size:], total[size:]
+        automaton = _Automaton(list(counts), tokens, words, strength)
         real, bounds = found.place > 0, found.first
         summed = lambda values: np.add.reduceat(np.where(real, values, 0), bounds[:-1])
-        ids = automaton.words
-        score = [automaton.score(ids[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return pa.table(
             {
                 "id": table["id"],
                 "held_out": table["held_out"],
                 "n_tokens": pa.array(np.diff(bounds) - 1, pa.int64()),
-                "n_known": pa.array(summed((automaton.count[ids] > 0).astype(np.int64)), pa.int64()),
+                "n_known": pa.array(summed((counts[0] > 0).astype(np.int64)), pa.int64()),
                 "train_tokens": pa.array(np.full(len(table), tokens), pa.int64()),
-                "base_score": pa.array(summed(automaton.word_score[ids]), pa.float64()),
-                "score": pa.array(score, pa.float64()),
+                "base_score": pa.array(summed(automaton.word_score), pa.float64()),
+                "score": pa.array([automaton.score(a, b) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.float64()),
             }
         )
 
-    answers = exchange.totals(by_shard.applyInArrow(counted, exchange.COUNTS_SCHEMA))
+    answers = exchange.totals(by_shard.applyInArrow(count_short, exchange.COUNTS_SCHEMA))
+    if order > 2:
+        longer = exchange.totals(by_shard.cogroup(answers.groupBy("shard")).applyInArrow(count_longer, exchange.COUNTS_SCHEMA))
+        answers = answers.union(longer.withColumn("bucket", F.col("bucket") + shards))
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return by_shard.cogroup(answers.groupBy("shard")).applyInArrow(scored, schema).withColumnRenamed("id", id_col)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +35,14 @@ def shard_of(shards: int, *columns: str | Column) -> Column:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array's lowest bytes, then the next ones: small numbers leave runs of zeros, which shuffles compress."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """An array compressed as its lowest bytes, then the next ones: small numbers leave runs of zeros."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def unpack(data: bytes, dtype) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    if not data:
+        return np.zeros(0, dtype=dtype)
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(dtype).reshape(-1)
 
 
@@ -98,14 +101,17 @@ def recurring(counts: DataFrame) -> DataFrame:
 def totals(counts: DataFrame) -> DataFrame:
     """For each shard and bucket, the totals over all shards, in the order of the keys that it sent.
 
-    The keys themselves are not sent back: the shard can derive them again.
+    The keys themselves are not sent back: the shard can derive them again. In their
+    place stands a bit for each, set if another shard sent the key as well.
     """
 
     def add(table: pa.Table) -> pa.Table:
         every, total, at = _totals(table)
         total, rows, first = np.minimum(total, 0xFFFFFFFF).astype(np.uint32), [], 0
+        shared = np.bincount(at) > 1
         for shard, bucket, keys in zip(table["shard"].to_pylist(), table["bucket"].to_pylist(), every, strict=True):
-            rows.append({"shard": shard, "bucket": bucket, "keys": b"", "counts": pack(total[at[first : first + len(keys)]])})
+            mine = at[first : first + len(keys)]
+            rows.append({"shard": shard, "bucket": bucket, "keys": np.packbits(shared[mine]).tobytes(), "counts": pack(total[mine])})
             first += len(keys)
         return count_rows(rows)
 
@@ -119,6 +125,14 @@ def _totals(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     return keys, np.bincount(at, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64), at
 
 
+def held_elsewhere(table: pa.Table) -> np.ndarray:
+    """For each key of a shard that got :func:`totals`, whether another shard sent it too."""
+    sizes = [len(unpack(x, np.uint32)) for x in table["counts"].to_pylist()]
+    rows = sorted(zip(table["bucket"].to_pylist(), table["keys"].to_pylist(), sizes, strict=True))
+    bits = [np.unpackbits(np.frombuffer(x, dtype=np.uint8), count=size) for _, x, size in rows]
+    return np.concatenate([np.zeros(0, dtype=np.uint8), *bits]).astype(bool)
+
+
 def answered(table: pa.Table, column: str) -> np.ndarray:
     """A shard's answers (``keys`` or ``counts``), put together in the order of their buckets."""
     rows = sorted(zip(table["bucket"].to_pylist(), table[column].to_pylist(), strict=True))

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.llm import backoff_lm
 from clickrank.llm.backoff_lm import every_tenth, language_model_scores, score_texts
 
 
@@ -73,3 +74,14 @@ def test_held_out_texts_fit_better_than_by_single_words(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     bigrams = score_texts(docs, every_tenth("doc_id"), order=2).filter("held_out").agg(F.sum("score")).first()[0]
     assert sum(r.score for r in held) > bigrams
+
+
+def test_equals_plain_counts_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(backoff_lm, "SHARD_BYTES", 700)
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choice(["a", "b", "c", str(rng.randrange(9)), str(rng.randrange(500))]) for _ in range(rng.randrange(40)))) for i in range(150)]
+    held = [key % 4 == 0 for key, _ in rows]
+    for order in (3, 4):
+        found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 == 0, order).collect()
+        for a, b in zip(sorted(map(tuple, found)), sorted(by_hand(rows, held, order, 30.0)), strict=True):
+            assert a[:5] == b[:5] and a[5:] == pytest.approx(b[5:], rel=1e-9)

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterable
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -32,6 +34,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 REMEMBERED_WORDS, MERGED_BYTES, BATCH_BYTES = 800_000, 1 << 18, 1 << 21
 #: Bytes from which a word counts as very long.
 LONG_WORD = 256
+#: Characters from which a text is read bit by bit, and the words or tokens that are then taken at a time.
+LONG_TEXT, STRETCH = 1 << 21, 1 << 17
 
 #: A row is a token of a word: its place and that of the token after it. A round finds each
 #: word's pair of least rank, the leftmost of equals, puts the merged token in the first one's
@@ -108,6 +112,7 @@ class Tokenizer:
         self.runs = regex.compile(r"\s\s|^\s|\s$")
         self.words: dict[str, bytes] = {}  # tokens of the split pattern's matches
         self.known: dict[str, bytes] = {}  # and of what stands between two spaces
+        self.beginnings: set[bytes] = set()  # of tokens, once a very long word asks for them
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         merges = [(ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
@@ -131,21 +136,55 @@ class Tokenizer:
         stops = (4 * np.cumsum(np.bincount(found["word"], minlength=len(words)))).tolist()
         return [tokens[a:b] for a, b in zip([0, *stops], stops)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Remember the tokens of new words. A word that is a token itself isn't merged."""
+    def _parts(self, word: bytes) -> list[bytes]:
+        """A very long word, cut wherever no token that occurs in it reaches across: such parts merge on their own."""
+        if not self.beginnings:
+            self.beginnings = {token[:n] for token in self.ranks for n in range(2, len(token) + 1)}
+        parts, start, reach = [], 0, 1
+        for i in range(len(word)):
+            if i >= reach:
+                parts.append(word[start:i])
+                start = i
+            end = i + 2
+            while (token := word[i:end]) in self.beginnings and len(token) == end - i:
+                if token in self.ranks:
+                    reach = max(reach, end)
+                end += 1
+            reach = max(reach, i + 1)
+        return [*parts, word[start:]]
+
+    def _merge_all(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """The tokens of every word, merged in batches of bounded size. A word that is a token itself isn't merged."""
+        known: dict[bytes, bytes] = {}
         split, size = {False: [], True: []}, 0
         for word in [*words, None]:
             if word is not None:
-                data = word.encode()
-                if (rank := self.ranks.get(data)) is not None:
-                    self.words[word] = rank.to_bytes(4, "little")
+                if (rank := self.ranks.get(word)) is not None:
+                    known[word] = rank.to_bytes(4, "little")
                     continue
-                split[len(data) >= LONG_WORD].append((word, data))
-                size += len(data)
+                split[len(word) >= LONG_WORD].append(word)
+                size += len(word)
             if word is None or size > MERGED_BYTES:
                 for part in filter(None, split.values()):
-                    self.words.update(zip((word for word, _ in part), self._merge([data for _, data in part]), strict=True))
+                    known.update(zip(part, self._merge(part), strict=True))
                 split, size = {False: [], True: []}, 0
+        return known
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the tokens of new words."""
+        cut = {word: self._parts(data) if len(data) >= LONG_WORD else [data] for word, data in ((word, word.encode()) for word in words)}
+        known = self._merge_all({part for parts in cut.values() for part in parts})
+        self.words.update((word, known[parts[0]] if len(parts) == 1 else b"".join([known[part] for part in parts])) for word, parts in cut.items())
+
+    def _long_text(self, text: str) -> bytes:
+        """A very long text's tokens, without a list of all its words."""
+        matches, out = (match.group() for match in self.split.finditer(text)), []
+        while words := list(islice(matches, STRETCH)):
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words.clear()
+            self._learn(set(words) - self.words.keys())
+            out.append(b"".join([self.words[word] for word in words]))
+        return b"".join(out)
 
     def _tokens(self, texts: set[str]) -> dict[str, bytes]:
         split = {text: self.split.findall(text) for text in texts}
@@ -162,6 +201,8 @@ class Tokenizer:
         if len(self.words) + len(self.known) > REMEMBERED_WORDS:
             self.words.clear()
             self.known.clear()
+        if any(len(text) >= LONG_TEXT for text in texts):
+            return [self._long_text(text) if len(text) >= LONG_TEXT else self.encode([text])[0] for text in texts]
         known = self.known
         simple = [None if self.runs.search(text) else text.split(" ") for text in texts]
         whole = self._tokens({text for text, parts in zip(texts, simple, strict=True) if parts is None} | {parts[0] for parts in simple if parts})
@@ -175,6 +216,11 @@ class Tokenizer:
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """The bytes that each text's packed tokens stand for."""
+        if all(len(x) <= BATCH_BYTES for x in ids):
+            return self._decode(ids)
+        return [b"".join([self._decode([x[i : i + BATCH_BYTES]])[0] for i in range(0, len(x), BATCH_BYTES)]) for x in ids]
+
+    def _decode(self, ids: list[bytes]) -> list[bytes]:
         counts = np.array([len(x) // 4 for x in ids])
         tokens = np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)
         self.db.register("ids", pa.table({"text": np.repeat(np.arange(len(ids), dtype=np.int32), counts), "pos": np.arange(len(tokens), dtype=np.int32), "token": tokens}))
@@ -194,15 +240,25 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     One row for each row of ``docs``; a missing text is an empty one. No string is
     treated as a special token.
     """
-    return _by_text(docs, id_col, text_col, ranks, "ids", lambda tokenizer, texts: tokenizer.encode([text or "" for text in texts]))
+    return _by_text(docs, id_col, text_col, ranks, ["ids"], lambda tokenizer, texts: [tokenizer.encode([text or "" for text in texts])])
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """The bytes that packed tokens stand for: the id and ``data``, which are whole texts' UTF-8 again."""
-    return _by_text(encoded, id_col, ids_col, ranks, "data", lambda tokenizer, ids: tokenizer.decode([x or b"" for x in ids]))
+    return _by_text(encoded, id_col, ids_col, ranks, ["data"], lambda tokenizer, ids: [tokenizer.decode([x or b"" for x in ids])])
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id, ``ids`` as of :func:`encode_texts`, and the ``data`` that they decode to, with one vocabulary in each task."""
+
+    def both(tokenizer: Tokenizer, texts: list[str | None]) -> list[list[bytes]]:
+        ids = tokenizer.encode([text or "" for text in texts])
+        return [ids, tokenizer.decode(ids)]
+
+    return _by_text(docs, id_col, text_col, ranks, ["ids", "data"], both)
 
 
-def _by_text(rows: DataFrame, id_col: str, value_col: str, ranks: dict[bytes, int], name: str, work) -> DataFrame:
+def _by_text(rows: DataFrame, id_col: str, value_col: str, ranks: dict[bytes, int], names: list[str], work: Callable) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary, whatever the corpus
 
     def run(batches):
@@ -213,10 +269,10 @@ def _by_text(rows: DataFrame, id_col: str, value_col: str, ranks: dict[bytes, in
             for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
                 if stop > start:
                     part = batch.slice(start, stop - start)
-                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(work(tokenizer, part.column(1).to_pylist()), pa.binary())], names=["id", name])
+                    yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(x, pa.binary()) for x in work(tokenizer, part.column(1).to_pylist()))], names=["id", *names])
 
     id_type = rows.schema[id_col].dataType.simpleString()
-    return rows.select(F.col(id_col), F.col(value_col)).mapInArrow(run, f"id {id_type}, {name} binary").withColumnRenamed("id", id_col)
+    return rows.select(F.col(id_col), F.col(value_col)).mapInArrow(run, f"id {id_type}, " + ", ".join(f"{name} binary" for name in names)).withColumnRenamed("id", id_col)
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -233,8 +289,5 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    ranks = read_ranks(vocabulary_path(tokenizer_dir))
-    # Decoding takes the tokens along as its id, so that one pass gives both digests.
-    encoded = encode_texts(docs, ranks).select(F.struct("doc_id", F.sha2("ids", 256).alias("ids_sha256"), (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")).alias("text"), "ids")
-    decoded = decode_ids(encoded, ranks, "text")
-    return decoded.select("text.doc_id", "text.n_tokens", "text.ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))
+    found = encode_and_decode(docs, read_ranks(vocabulary_path(tokenizer_dir)))
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import tiktoken
 
+from clickrank.llm import byte_bpe
 from clickrank.llm.byte_bpe import PATTERN, decode_ids, encode_texts, encoded_documents, read_ranks, vocabulary_path
 
 
@@ -35,3 +36,16 @@ def test_whole_table(spark, small_dir):
     sha = lambda data: hashlib.sha256(data).hexdigest()
     want = [(r.doc_id, len(ids) // 4, sha(ids), sha((r.text or "").encode())) for r, ids in zip(rows, expected([r.text for r in rows]))]
     assert sorted(map(tuple, encoded_documents(spark, small_dir).collect())) == sorted(want)
+
+
+def test_very_long_texts_and_words(monkeypatch):
+    rng = random.Random(2)
+    letters = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(200_000))
+    words = [" ".join(rng.choice(["some", "words,", "a1b2", "\n", "你好", "x" * 300]) for _ in range(30_000)), "a" * 30_000, "1a" * 60_000, letters]
+    monkeypatch.setattr(byte_bpe, "LONG_TEXT", 50_000)
+    monkeypatch.setattr(byte_bpe, "STRETCH", 5_000)
+    monkeypatch.setattr(byte_bpe, "BATCH_BYTES", 1 << 16)
+    tokenizer = byte_bpe.Tokenizer(read_ranks(vocabulary_path()))
+    found = tokenizer.encode(words)
+    assert found == expected(words)
+    assert tokenizer.decode(found) == [word.encode() for word in words]

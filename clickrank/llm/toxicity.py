@@ -241,15 +241,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay."""
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay.
+
+    Missing texts and those without words score 0 and stay; repeated rows share their fate.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
-        for batch in batches:
-            scores = shared.value.scores(pa.chunked_array([batch.column(batch.schema.get_field_index(text_col))]))
-            yield batch.filter(pa.array(scores < threshold))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(pa.chunked_array([texts])), pa.float64())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.filter(score(F.col(text_col)) < threshold)
 
 
 def trained_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -22,12 +22,15 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies.
+
+    All documents without words, missing texts included, are copies of each other, so one of them stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a window of the benchmark."""
+    """Documents without a window of the benchmark; missing and empty texts have none and stay."""
     return decontamination.decontaminate(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), drop_documents=True)
 
 
@@ -38,11 +41,9 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's ``ids`` (packed 32-bit tokens), ``n_tokens``, and the ``text`` that they decode to."""
-    ranks = byte_bpe.read_ranks(byte_bpe.vocabulary_path(tokenizer_dir))
-    encoded = byte_bpe.encode_texts(docs, ranks).select(F.struct("doc_id", "ids").alias("document"), "ids")
-    decoded = byte_bpe.decode_ids(encoded, ranks, "document")
-    return decoded.select("document.doc_id", (F.octet_length("document.ids") / 4).cast("bigint").alias("n_tokens"), "document.ids", F.col("data").cast("string").alias("text"))
+    """Each document's ``ids`` (packed 32-bit tokens), ``n_tokens``, and the ``text`` that they decode to; a missing text is an empty one."""
+    found = byte_bpe.encode_and_decode(docs, byte_bpe.read_ranks(byte_bpe.vocabulary_path(tokenizer_dir)))
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", F.col("data").cast("string").alias("text"))
 
 
 STAGES = [
@@ -54,11 +55,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+def run(spark: SparkSession, sf_dir: str, key: str = "change me") -> DataFrame:
+    """Apply all stages to the documents of a data folder.
+
+    ``key`` makes the surrogates. Keep it secret: whoever has it can tell which value a surrogate stands for.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         path = new_location(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
+        extra = {"key": key} if stage is replace_private_data else {}
+        stage(spark, docs, sf_dir, **extra).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

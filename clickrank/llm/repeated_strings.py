@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from clickrank.llm import exchange
 from clickrank.sources.tables import table_path
 
 #: Text whose recurring pieces make up one bucket, on average.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 6 << 20
 #: Sampled pieces for each bucket; a token with half as many is placed by whole strings.
 SAMPLED = 32
 #: Of this many bytes, the first ``STRETCH`` are looked at to find splitters.
@@ -166,8 +167,8 @@ def sorted_strings(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nd
 
 
 def _message(shard: int, bucket: int, starts, counts, owners, marks, text: bytes = b"") -> dict:
-    narrow = [x.astype(np.uint8).tobytes() for x in (counts, marks)]
-    return {"shard": shard, "bucket": bucket, "starts": exchange.pack(starts.astype(np.int64)), "counts": narrow[0], "owners": exchange.pack(owners), "marks": narrow[1], "text": text}
+    columns = {"starts": starts.astype(np.int64), "counts": counts.astype(np.uint8), "owners": owners, "marks": marks.astype(np.uint8)}
+    return {"shard": shard, "bucket": bucket, **{name: exchange.pack(x) for name, x in columns.items()}, "text": text}
 
 
 def _table(rows: list[dict]) -> pa.Table:
@@ -187,7 +188,7 @@ def _first_owners(length: int, width: int):
     def find(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         _, counts, owners, shared = _unpacked(rows)
-        text = np.concatenate([np.frombuffer(pa.decompress(r["text"], len(r["counts"]) * width, codec="zstd"), np.uint8) for r in rows])
+        text = np.concatenate([np.frombuffer(zstandard.decompress(r["text"]), np.uint8) for r in rows])
         counts = counts.astype(np.int64)
         piece = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -203,9 +204,10 @@ def _first_owners(length: int, width: int):
         begin, end = np.flatnonzero(fresh), np.flatnonzero(ends) + 1
         out, first = [], 0
         for r in rows:
-            last = first + len(r["counts"])
+            starts = exchange.unpack(r["starts"], np.int64)
+            last = first + len(starts)
             mine = slice(*np.searchsorted(piece[begin], [first, last]))
-            at = exchange.unpack(r["starts"], np.int64)[piece[begin[mine]] - first]
+            at = starts[piece[begin[mine]] - first]
             if len(at):
                 out.append(_message(r["shard"], r["bucket"], at, end[mine] - begin[mine], least[begin[mine]], offset[begin[mine]]))
             first = last
@@ -298,7 +300,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "do
         for b in np.flatnonzero(np.diff(bounds)):
             mine = slice(bounds[b], bounds[b + 1])
             text = np.where(column < counts[mine, None] + length - 1, views[starts[mine]], 0).astype(np.uint8)
-            rows.append(_message(number, int(b), starts[mine], counts[mine], owners[mine], shared[mine], pa.compress(text.tobytes(), codec="zstd", asbytes=True)))
+            rows.append(_message(number, int(b), starts[mine], counts[mine], owners[mine], shared[mine], zstandard.compress(text.tobytes(), 1)))
         return _table(rows)
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -313,13 +315,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "do
         owners = ids[np.searchsorted(shard.bounds, shard.starts[copy], side="right") - 1]
         gone = (owners > least[which]) & shard.same(copy, told[which])
         begin = shard.starts[copy[gone]] + offset[which[gone]]
-        marks = np.bincount(begin, minlength=shard.size + 1) - np.bincount(begin + counts[which[gone]] + (length - 1), minlength=shard.size + 1)
-        removed = np.cumsum(marks[: shard.size]) > 0
+        marks = np.zeros(shard.size + 1, dtype=np.int32)
+        np.add.at(marks, begin, 1)
+        np.add.at(marks, begin + counts[which[gone]] + (length - 1), -1)
+        removed = np.cumsum(marks[: shard.size], dtype=np.int32) > 0
         opens = removed.copy()
         opens[1:] &= ~removed[:-1]
         inner = shard.bounds[1:-1][shard.bounds[1:-1] < shard.size]
         opens[inner] = removed[inner]
-        lost, spans = (np.concatenate([[0], np.cumsum(x)])[shard.bounds] for x in (removed, opens))
+        lost, spans = (np.searchsorted(np.flatnonzero(x), shard.bounds) for x in (removed, opens))
         kept = pa.py_buffer(shard.text[: shard.size][~removed].tobytes())
         sizes = [pa.array(np.diff(x), pa.int64()) for x in (shard.bounds, lost, spans)]
         kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(table), [None, pa.py_buffer((shard.bounds - lost).tobytes()), kept])

@@ -1,9 +1,10 @@
 """Replacing private data by surrogates of the same kind.
 
 Every value is mapped by a keyed permutation of the values that look like it: digits
-stay digits, vowels stay vowels of the same script and case, punctuation stays, a card
-number keeps its checksum's state, a given name becomes another of the same gender and
-script. A permutation never maps two values to one, so distinct people stay distinct
+stay digits, vowels stay vowels of the same script and case, punctuation stays, card and
+bank account numbers keep their checksums' state, a given name becomes another of the same
+gender and script. Spellings of one value, such as a phone number with and without its
+country code or a name in capitals, get spellings of one surrogate. A permutation never maps two values to one, so distinct people stay distinct
 and the same value gets the same surrogate in every document, without any table of
 values; ``surrogate_clashes`` checks this over a whole corpus. Whoever has the key can
 tell which surrogate belongs to a value, so keep it secret.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from clickrank.sources.tables import table_path
 
 #: Characters that stand for each other, in lower case: digits, then vowels and consonants by script.
-ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöü", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
+ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäöü", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ", "اوي", "بتثجحخدذرزسشصضطظعغفقكلمنه")
 #: Given names that stand for each other, by gender and script; no name is in two groups. Words and places that are names too, such as Will or Sydney, aren't here.
 GIVEN_NAMES = tuple(
     tuple(names.split())
@@ -31,17 +32,34 @@ GIVEN_NAMES = tuple(
         "Mary Anna Emma Sarah Laura Julia Maria Claire Sophie Carmen Petra Ingrid Lucia Elena Alice Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha Katherine Christine Debra Rachel Carolyn Janet Catherine Heather Diane Ruth Julie Olivia Joyce Kelly Lauren Christina Joan Evelyn Judith Megan Andrea Cheryl Hannah Jacqueline Martha Gloria Teresa Ann Sara Madison Frances Kathryn Janice Abigail Sophia Judy Isabella Denise Amber Doris Marilyn Danielle Beverly Theresa Diana Brittany Natalie Kayla Alexis Lori Ava Mia Amelia Charlotte Harper Ella Chloe Zoe Lily Ellie Isla Freya Fiona Gillian Nicola Helen Jane Anne Marie Nathalie Isabelle Sylvie Françoise Monique Valérie Sandrine Céline Camille Léa Manon Inès Chloé Zoé Hélène Élodie Aurélie Amélie Juliette Margaux Brigitte Ursula Monika Sabine Renate Helga Karin Gisela Heike Susanne Katrin Anja Claudia Birgit Stefanie Katharina Lena Lea Leonie Hanna Greta Frieda Heidi Jutta Silke Ulrike María Ana Isabel Pilar Dolores Josefa Cristina Marta Mercedes Rosa Paula Raquel Lucía Sofía Inés Beatriz Silvia Rocío Alba Irene Nuria Valentina Camila Gabriela Daniela Alejandra Fernanda Giulia Chiara Francesca Alessia Sofia Martina Astrid Kirsten Sigrid Agnieszka Katarzyna Małgorzata Olga Natasha Svetlana Tatiana Irina Fatima Aisha Khadija Zainab Layla Leila Mariam Priya Anjali Deepa Sunita Kavita Lakshmi Yuki Sakura Keiko Mei Ling Amara Ngozi",
         "Иван Пётр Алексей Сергей Дмитрий Николай Андрей Александр Михаил Владимир Павел Максим Роман Евгений Виктор Юрий Олег Игорь Антон Денис Артём Илья Константин Борис Григорий Василий Фёдор Степан Кирилл Никита Егор Матвей Тимур Руслан Вадим Леонид",
         "Анна Мария Елена Ольга Наталья Татьяна Ирина Екатерина Светлана Анастасия Юлия Марина Людмила Галина Дарья Ксения Алина Виктория Полина Валентина Софья Алиса Евгения Оксана Лариса Нина Тамара Зоя Маргарита Варвара Кристина Яна Лидия Раиса",
+        "Γιώργος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Βασίλης Χρήστος Μιχάλης Αλέξανδρος Αντώνης Σπύρος Θανάσης Στέλιος Ανδρέας Πέτρος",
+        "Μαρία Ελένη Κατερίνα Βασιλική Σοφία Αγγελική Γεωργία Δήμητρα Ιωάννα Άννα Ειρήνη Αναστασία Δέσποινα Χριστίνα",
+        "محمد أحمد محمود مصطفى إبراهيم يوسف عمر حسن حسين خالد علي سعيد طارق ياسر",
+        "فاطمة عائشة مريم زينب خديجة ليلى سارة هدى سلمى نادية ياسمين",
     )
 )
-_GROUP = {name: names for names in GIVEN_NAMES for name in names}
+_GROUP = {name.lower(): (names, i) for names in GIVEN_NAMES for i, name in enumerate(names)}
+#: Chinese surnames, and characters that given names of men and of women often have.
+HAN_SURNAMES = "王李张刘陈杨赵黄周吴徐孙胡朱高林何郭马罗梁宋郑谢韩唐冯于董萧程曹袁邓许傅沈曾彭吕"
+HAN_GIVEN = ("伟强磊军勇杰涛超刚辉健俊峰斌浩鹏", "芳娜敏静秀丽艳娟霞燕玲莉婷雪梅倩")
 _TITLES = r"Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|господин|госпожа"
 
-_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞŁŚŻА-ЯЁ", "a-zß-öø-ÿąćęłńśźżа-яё"
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞŁŚŻА-ЯЁΑ-ΩΆΈΉΊΌΎΏ", "a-zß-öø-ÿąćęłńśźżа-яёα-ωάέήίόύώ"
 #: A capitalised word; O'Brien, McDonald and Smith-Jones are one each.
 _CAPITAL = rf"[{_UPPER}](?:['’-]?[{_UPPER}]?[{_LOWER}]++)++"
 #: What stands between a given name and a surname: an initial, a particle or a patronymic.
 _BETWEEN = rf"[{_UPPER}]\.|van|von|der|den|de|del|della|di|da|dos|la|le|bin|ibn|al|el|{_CAPITAL}(?<=вич|вна)"
 _CAPITALS = re.compile(rf"(?<![\w'’-]){_CAPITAL}(?: +(?:{_BETWEEN}|{_CAPITAL})(?!\w))+")
+#: Two to four words in capitals; longer rows of them are headings.
+_ALL_CAPITALS = re.compile(rf"[{_UPPER}](?<![\w'’-].)(?<![{_UPPER}] .)[{_UPPER}]+(?:-[{_UPPER}]+)?(?: (?:[{_UPPER}]\.|[{_UPPER}][{_UPPER}'’-]*[{_UPPER}])){{1,3}}(?![\w'’-]| [{_UPPER}]{{2}})")
+#: Words that don't follow a given name in capitals.
+_NOT_SURNAMES = frozenset("THE OF AND OR ALL TO IN ON AT FOR IS AS BY WITH YOUR THIS THAT ALERT".split())
+#: An Arabic given name before another or before a family name with an article.
+_ARABIC = re.compile(rf"(?<!\w)(?:{(arabic := '|'.join(n for names in GIVEN_NAMES for n in names if n >= '؀'))})(?: (?:{arabic}))*(?: (?:{arabic}|ال\w{{3,}}))(?!\w)")
+#: A Chinese name is one where a word before or after it says so.
+_HAN_NAME = rf"[{HAN_SURNAMES}][一-鿿]"
+_HAN = re.compile(rf"(?:(?<=我叫)|(?<=名叫)|(?<=姓名[:：])|(?<=名字是)){_HAN_NAME}(?:[一-鿿](?![一-鿿]))?|{_HAN_NAME}[一-鿿]??(?=先生|女士|小姐|教授|医生|老师|经理)")
+_ARABIC_OR_HAN = re.compile("[؀-ۿ一-鿿]")
 #: Whoever is named after these words is a person, whatever the name.
 _INTRODUCED = re.compile(
     r"(?<!\w)(?:[Mm]y name is|[Hh]er name is|[Hh]is name is|(?:[Ff]ull |[Ff]irst |[Ll]ast )?[Nn]ame:|(?:[Kk]ind |[Bb]est )?[Rr]egards,|[Ss]incerely,|[Yy]ours truly,|[Ss]igned by|[Mm]ein Name ist|[Ii]ch heiße"
@@ -64,7 +82,10 @@ _PHONES = (
 #: Other numbers are phone numbers after a word that says so; dates aren't.
 _NUMBER = re.compile(r"(?<![\w.+/-])(?!\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4})\d(?:[ ./-]?\d){6,14}(?![\w-])")
 _PHONE_WORD = re.compile(r"(?<!\w)(?:tele?(?:phone|fon|fax)?|tél(?:éphone)?|tel[eé]fono|(?:mobile|cell|home|work) ?phone|phone|mobile?|móvil|handy|portable|cell|fax|whatsapp|call|тел(?:ефон)?)(?: (?:number|no|nr|is|me at|us at|at))?\W{1,3}$", re.IGNORECASE)
+#: How the access keys of common services begin, and what follows.
+_KEYS = {"AKIA": r"[0-9A-Z]{16}", "ASIA": r"[0-9A-Z]{16}", "ghp_": r"\w{36}", "gho_": r"\w{36}", "ghs_": r"\w{36}", "github_pat_": r"\w{22,82}", "glpat-": r"[\w-]{20}", "sk-": r"(?=[A-Za-z_-]*\d)[\w-]{20,200}", "sk_live_": r"\w{16,99}", "xoxb-": r"[\w-]{20,99}", "xoxp-": r"[\w-]{20,99}", "AIza": r"[\w-]{35}", "npm_": r"\w{36}", "hf_": r"\w{30,40}"}
 PATTERNS = {
+    "access_key": re.compile(rf"(?<![\w-])(?:{'|'.join(start + rest for start, rest in _KEYS.items())})(?![\w-])", re.ASCII),
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}"),
     "secret": re.compile(r"(?<![0-9A-Za-z])(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])"),
     "iban": re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"),
@@ -74,8 +95,25 @@ PATTERNS = {
     "national_id": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
     "name": re.compile(rf"(?<!\w)(?:{_TITLES})\.? +(?:{_CAPITAL} +)?{_CAPITAL}"),
 }
-#: The part of a phone number that stays: the country code, or the digits that tell what sort of number follows.
-_DIALLED_FIRST = re.compile(r"\+\d{1,3}[ .-]?\(0\)|(?:\+|00)\d{1,3}(?=\D)|\+\d|00\d|0\d|1[ .-]\d|\d")
+#: Country calling codes of one and two digits; all others have three.
+_CALLING_CODES = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
+
+def _dialled_first(number: str) -> int:
+    """How many digits of a phone number stay: those that a spelling can leave out, and the next."""
+    digits = re.sub(r"\D", "", number)
+    abroad = 0 if number.startswith("+") else 2
+    if abroad == 0 or digits.startswith("00"):
+        code = _CALLING_CODES.match(digits, abroad)
+        at = code.end() if code else abroad + 3
+    else:
+        at = int(len(digits) == 11 and digits[0] == "1")
+    return at + digits.startswith("0", at) + 1
+
+
+def _account_check(country: str, account: str) -> int:
+    """The check digits of an international bank account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00")) % 97
 
 
 class Surrogates:
@@ -110,13 +148,26 @@ class Surrogates:
         return "".join(out)
 
     def _word(self, word: str) -> str:
-        if names := _GROUP.get(word):
-            return names[self.permuted([names.index(word)], [len(names)], "given")[0]]
+        if found := _GROUP.get(word.lower()):
+            new = found[0][self.permuted([found[1]], [len(found[0])], "given")[0]]
+            return new.upper() if word.isupper() else new
+        if word.startswith("ال"):  # the article stays
+            return word[:2] + self._characters(word[2:], "name")
+        if "一" <= word[0] <= "鿿":
+            return self._characters(word[0], "surname", (HAN_SURNAMES,)) + self._characters(word[1:], "name", _han_alphabets())
         new = self._characters(word, "name")
-        while new in _GROUP:  # a given name belongs to another; walk on to the next free one
+        while new.lower() in _GROUP:  # a given name belongs to another; walk on to the next free one
             new = self._characters(new, "name")
         return new
 
+    def _digits(self, value: str, kept: int, kind: str) -> str:
+        """Replace all digits but the first ``kept``; how they are set apart doesn't matter."""
+        places = [i for i, c in enumerate(value) if c.isdigit()][kept:]
+        out = list(value)
+        for i, x in zip(places, self.permuted([int(value[i]) for i in places], [10] * len(places), kind), strict=True):
+            out[i] = str(x)
+        return "".join(out)
+
     def surrogate(self, kind: str, value: str) -> str:
         return self.cached(kind, value)
 
@@ -131,8 +182,17 @@ class Surrogates:
             return ".".join(map(str, self.permuted([int(x) for x in value.split(".")], [256] * 4, kind)))
         if kind == "secret":
             return self._characters(value, kind, ("0123456789abcdef",))
-        if kind == "phone" and (start := _DIALLED_FIRST.match(value)):
-            return start[0] + self._characters(value[start.end() :], kind)
+        if kind == "access_key":
+            start = max((start for start in _KEYS if value.startswith(start)), key=len)
+            return start + self._characters(value[len(start) :], kind, ("0123456789", "abcdefghijklmnopqrstuvwxyz"))
+        if kind == "phone":
+            return self._digits(value, _dialled_first(value), kind)
+        if kind == "iban":
+            # Right check digits stay right, and wrong ones stay as wrong as they were.
+            country, check, account = value[:2], int(value[2:4]), value[4:]
+            new = self._characters(account, kind + country)
+            right, now = (_account_check(country, x.replace(" ", "")) for x in (account, new))
+            return f"{country}{(check - right + now) % 100:02d}{new}"
         if kind == "card":
             last = max(i for i, c in enumerate(value) if c.isdigit())
             body = self._characters(value[:last], kind)
@@ -141,6 +201,14 @@ class Surrogates:
         return self._characters(value, kind)
 
 
+@lru_cache(1)
+def _han_alphabets() -> tuple[str, ...]:
+    """Characters of given names by gender, then all other common characters: the first level of GB 2312."""
+    rows = (bytes([row, cell]) for row in range(0xB0, 0xD8) for cell in range(0xA1, 0xFF))
+    common = "".join(pair.decode("gb2312", "ignore") for pair in rows)
+    return *HAN_GIVEN, common.translate(dict.fromkeys(map(ord, "".join(HAN_GIVEN))))
+
+
 def _check_digit(number: str) -> int:
     digits = [int(c) for c in reversed(number) if c.isdigit()]
     return -sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10
@@ -153,7 +221,7 @@ def _named(text: str) -> set[str]:
     for match in _CAPITALS.finditer(text):
         given = False
         for word in match[0].split():
-            if word in _GROUP or word.split("-")[0] in _GROUP:
+            if word.lower() in _GROUP or word.split("-")[0].lower() in _GROUP:
                 given = True
             elif re.fullmatch(_BETWEEN, word) is None:
                 if given:
@@ -161,7 +229,16 @@ def _named(text: str) -> set[str]:
                 given = False
             if given:
                 words.add(word)
-    return {w for w in words if re.fullmatch(_CAPITAL, w)}
+    words = {w for w in words if re.fullmatch(_CAPITAL, w)}
+    for match in _ALL_CAPITALS.finditer(text):
+        first, *others = match[0].split()
+        if first.split("-")[0].lower() in _GROUP and not _NOT_SURNAMES.intersection(others):
+            words.update(w for w in (first, *others) if not w.endswith("."))
+    # The same people in the other way of writing.
+    words |= {w.capitalize() for w in words if w.isupper()} | {w.upper() for w in words if len(w) > 3}
+    if not text.isascii() and _ARABIC_OR_HAN.search(text):
+        words.update(w for m in _ARABIC.finditer(text) for w in m[0].split())
+    return {w for w in words if w in text}
 
 
 def find_private(text: str) -> list[tuple[int, int, str]]:
@@ -173,6 +250,12 @@ def find_private(text: str) -> list[tuple[int, int, str]]:
             # Later mentions by surname alone are the same person.
             for word in _named(text):
                 found += [(m.start(), m.end(), kind) for m in re.finditer(rf"(?<!\w){re.escape(word)}(?!\w)", text)]
+            if not text.isascii() and _ARABIC_OR_HAN.search(text):
+                for word in {m[0] for m in _HAN.finditer(text)}:
+                    found += [(m.start(), m.end(), kind) for m in re.finditer(word, text)]
+        elif kind == "access_key":
+            if any(start in text for start in _KEYS):
+                found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
         elif "@" in text if kind == "email" else digits:
             found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
     if digits:
@@ -228,9 +311,9 @@ def private_values(docs: DataFrame, key: str, id_col: str = "doc_id", text_col:
 def surrogate_clashes(values: DataFrame) -> DataFrame:
     """Surrogates that stand for two values of a kind, of which there should be none.
 
-    Addresses that differ in leading zeros only are one value, and share a surrogate.
+    Addresses that differ in leading zeros only are one value, and share a surrogate; so are names that differ in case only.
     """
-    value = F.when(F.col("kind") == "address", F.regexp_replace("value", r"\b0+(?=\d)", "")).otherwise(F.col("value"))
+    value = F.when(F.col("kind") == "address", F.regexp_replace("value", r"\b0+(?=\d)", "")).when(F.col("kind") == "name", F.lower("value")).otherwise(F.col("value"))
     pairs = values.withColumn("value", value).groupBy("kind", "surrogate").agg(F.min("value").alias("value"), F.max("value").alias("other"))
     return pairs.filter("value != other")
 

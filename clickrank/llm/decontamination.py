@@ -5,6 +5,9 @@ of their number; every position of every document looks its own window up, and
 the words of a hit are compared. Built-in expressions only, so the scan stays in
 generated code. Only hits are shuffled.
 
+A benchmark too large for that is joined by a shuffle of the windows' hashes and
+places; texts go along once, afterwards, for the comparison of words.
+
 Words are runs of ASCII letters and digits and of all other characters beyond
 ASCII, with A-Z lower-cased.
 """
@@ -65,17 +68,18 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
     passages = _benchmark_windows(benchmark, window, item_col, item_text_col)
     sizes = sorted(r["size"] for r in passages.select(F.size("passage").alias("size")).distinct().collect())  # at most `window` values
     passages = _keyed(passages, sizes)
-    if passages.limit(BROADCAST_MAX_WINDOWS + 1).count() <= BROADCAST_MAX_WINDOWS:
-        passages = F.broadcast(passages)
+    fits = passages.limit(BROADCAST_MAX_WINDOWS + 1).count() <= BROADCAST_MAX_WINDOWS
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), _words(text_col).alias("words"))
     # The outer form keeps texts without words, and keeps the splitting out of a derived filter.
     places = texts.select("id", "digest", "words", F.posexplode_outer("words").alias("start", "word"))
     keys = [_window_key("words", "start", size) for size in sizes] or [F.lit(None).cast("bigint")]
     numbered = F.posexplode(F.array(*keys)).alias("way", "key") if len(keys) > 1 else keys[0].alias("key")
+    if not fits:
+        return _report_by_shuffle(docs, places.select("id", "digest", "start", numbered), passages, id_col, text_col)
     keyed = places.select("id", "digest", "words", "start", numbered)
     opens = F.coalesce(F.col("start"), F.lit(0)) == 0  # every text has one such row, or one for each size
     hit = F.slice("words", F.col("start") + 1, F.size("passage")) == F.col("passage")
-    found = keyed.join(passages, "key", "left").withColumn("hit", F.coalesce(hit, F.lit(False))).filter(F.col("hit") | opens)
+    found = keyed.join(F.broadcast(passages), "key", "left").withColumn("hit", F.coalesce(hit, F.lit(False))).filter(F.col("hit") | opens)
     span = F.struct(F.col("start").alias("first"), (F.col("start") + F.size("passage")).alias("stop"))
     first = opens & (F.col("way") == 0) if len(keys) > 1 else opens
     report = found.groupBy("id", "digest").agg(
@@ -84,6 +88,31 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
         _merged(F.sort_array(F.collect_set(F.when(F.col("hit"), span)))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("hit"), F.col("items")))))).alias("items"),
     )
+    return _counted(report, id_col)
+
+
+def _report_by_shuffle(docs: DataFrame, places: DataFrame, passages: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The report for any number of benchmark windows; ``places`` has a key for each window of each text."""
+    hit = F.struct("start", "passage", "items")
+    met = places.filter("key IS NOT NULL").join(passages, "key").groupBy("id", "digest").agg(F.collect_set(hit).alias("met"))
+    texts = docs.groupBy(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")).agg(F.count("*").alias("copies"), F.first(text_col).alias("text"))
+    same = texts["id"].eqNullSafe(met["id"]) & (texts["digest"] == met["digest"])
+    both = texts.join(met, same, "left").select(texts["id"], texts["digest"], "copies", _words("text").alias("words"), "met")
+    none = F.array().cast(met.schema["met"].dataType)
+    hits = F.filter(F.coalesce("met", none), lambda h: F.slice("words", h["start"] + 1, F.size(h["passage"])) == h["passage"])
+    spans = F.transform("hits", lambda h: F.struct(h["start"].alias("first"), (h["start"] + F.size(h["passage"])).alias("stop")))
+    report = both.withColumn("hits", hits).select(
+        "id",
+        "digest",
+        "copies",
+        F.size("words").cast("bigint").alias("n_words"),
+        _merged(F.sort_array(F.array_distinct(spans))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"])))).alias("items"),
+    )
+    return _counted(report, id_col)
+
+
+def _counted(report: DataFrame, id_col: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["first"])
     return report.select(F.col("id").alias(id_col), "digest", "copies", "n_words", n_hit.alias("n_hit"), "spans", "items")
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+from clickrank.llm import decontamination
 from clickrank.llm.decontamination import benchmark_contamination, contamination_report, decontaminate
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -50,6 +51,23 @@ def test_equals_search_of_every_window(spark):
     assert sorted(found, key=repr) == by_hand(docs, items)
 
 
+def test_large_benchmarks_are_joined_without_shuffling_words(spark, monkeypatch):
+    docs, items, docs_df, items_df = made_up(spark)
+    monkeypatch.setattr(decontamination, "BROADCAST_MAX_WINDOWS", 1)
+    report = contamination_report(docs_df, items_df)
+    found = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in report.collect() for _ in range(r.copies)]
+    assert sorted(found, key=repr) == by_hand(docs, items)
+    plan = report._jdf.queryExecution().optimizedPlan()
+    joins = [str(node.output()) for node in _nodes(plan) if node.nodeName() == "Join"]
+    assert joins and not any("words#" in columns for columns in joins)
+    assert contamination_report(docs_df.limit(0), items_df).count() == 0
+
+
+def _nodes(plan):
+    children = plan.children()
+    return [plan] + [node for i in range(children.size()) for node in _nodes(children.apply(i))]
+
+
 def test_cleaned_texts_keep_all_other_words(spark):
     docs, items, docs_df, items_df = made_up(spark)
     hits = {key: n for (key, _), (k, _, n, _) in zip(sorted(docs, key=repr), by_hand(docs, items))}

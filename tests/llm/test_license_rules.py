@@ -101,3 +101,31 @@ def test_whole_table(spark, mid_dir):
     lines = {SENTENCES[rule[0]]: name for rule, name in RULES.items() if len(rule) == 1}
     want = {i: sorted({name for line, name in lines.items() if line in text}) for i, text in texts.items()}
     assert {r.doc_id: r.licenses for r in document_licenses(spark, mid_dir).collect()} == want
+
+
+def test_common_notices(spark):
+    texts = {
+        "GPL-2.0-or-later": """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.""",
+        "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "MIT": "// SPDX-License-Identifier: MIT",
+        "Apache-2.0": "Released under MITRE rules.\nThis project is licensed under the Apache License 2.0 - see the LICENSE file for details.",
+        "AGPL-3.0-only": "Distributed under the terms of the AGPLv3.",
+        "BSD-3-Clause": "\n".join(BSD).replace("the name of", "the name\nof").replace("<name>", "the Example\nSociety"),
+    }
+    found = find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licenses for r in found} == {name: [name] for name in texts}
+
+
+def test_new_licences_need_rows_only(spark):
+    docs = spark.createDataFrame([(1, "Do as you like. Tell nobody!"), (2, "Tell nobody!\nDo as you like."), (3, None)], "doc_id long, text string")
+    found = find_licenses(docs, {"free": "Do as you like.", "quiet": "Tell nobody."}, {("free", "quiet"): "Quiet-1.0"}).collect()
+    assert {r.doc_id: (r.sentences, r.licenses) for r in found} == {1: (["free", "quiet"], ["Quiet-1.0"]), 2: (["quiet", "free"], []), 3: ([], [])}

@@ -74,7 +74,7 @@ def int_keyed(update: DataFrame, key: str = "row_key") -> DataFrame:
     as_int = F.trim(F.col(key)).try_cast("bigint")
     checked = update.where(
         F.when(
-            as_int.isNull() | ~F.trim(F.col(key)).rlike(r"^[+-]?[0-9]+$"),
+            as_int.isNull() | ~F.trim(F.col(key)).rlike(r"^[+-]?[0-9]+\z"),
             F.raise_error(F.concat(F.lit("row key is not an integer: "), F.coalesce(F.col(key), F.lit("NULL")))),
         ).otherwise(F.lit(True))
     )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickrank.llm.toxicity import ToxicityModel, _sigmoid, _Texts, labelled_sample, score_toxicity, toxic_documents, train
@@ -14,15 +16,16 @@ def test_gradients_equal_differences():
     texts = ["a bad word here"] * 3 + ["fine day " * 30, "some other text bad"]
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     block = _Texts(np.frombuffer("".join(texts).encode(), dtype=np.uint8), bounds)
-    model = ToxicityModel(np.unique(block.hashes))
+    model = ToxicityModel(block.hashes, np.unique(block.runs))
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
-    toxic, numbers = np.arange(len(block.text)) % 2, model.numbers(block.hashes)
+    toxic, words = np.arange(len(block.text)) % 2, model.spelled(block)
 
     def loss():
-        p = _sigmoid(model.logits(model.inputs(numbers), block.places, block.there))
+        p = _sigmoid(model.logits(model.inputs(words), block.places, block.there))
         return -np.mean(np.log(np.where(toxic, p, 1 - p)))
 
-    grads, _ = model.gradients(model.inputs(numbers), block.places, block.there, toxic)
+    grads, d_inputs = model.gradients(model.inputs(words), block.places, block.there, toxic)
+    grads |= model.vector_gradients(words, d_inputs)
     for name, grad in grads.items():
         at = tuple(s // 2 for s in grad.shape)
         was = model.p[name][at]
@@ -44,6 +47,24 @@ def test_odd_texts(spark):
     assert score_toxicity(docs, model).count() == len(rows) and score_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_runs_of_bytes_in_a_word():
+    block = _Texts(np.frombuffer("ab m0é a".encode(), dtype=np.uint8), np.array([0, 9]))
+    spelled = [[bytes([run >> 16, run >> 8 & 255, run & 255]) for run in block.runs[a:b]] for a, b in zip(block.run_first, block.run_first[1:])]
+    assert [spelled[word] for word in block.words] == [[b"\0ab", b"ab\0"], [b"\0mo", b"mo\xc3", b"o\xc3\xa9", b"\xc3\xa9\0"], [b"\0a\0"]]
+
+
+def test_altered_spellings():
+    # Made-up sentences; the altered spellings occur in none that the model learns from.
+    rng = random.Random(3)
+    words = "the day was fine and all went well so we took our old boat out on a lake near town 10 15 idea minor motor union".split()
+    say = lambda *more: " ".join(rng.sample([*rng.sample(words, 12), *more], 12 + len(more)))
+    fine, rude = [say("you") for _ in range(400)], [say("you", rng.choice(["idiot", "moron"])) for _ in range(200)]
+    model = train(fine + rude, [0] * 400 + [1] * 200)
+    score = lambda texts: model.scores(pa.chunked_array([texts]))
+    assert min(score([say("you", word) for word in ("1diot", "m0ron", "idiots", "idi0t", "moronn") for _ in range(5)])) >= 0.3
+    assert max(score([say("you", word) for word in ("boats", "1dea", "m0tor", "towns") for _ in range(5)])) < 0.3
+
+
 def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")

@@ -14,10 +14,12 @@ Built-in expressions only; one shuffle by conversation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters that count as one token of the budget.
+#: ASCII characters that are taken for one token where no tokenizer counts them.
 CHARS_PER_TOKEN = 4
 
 _MARK = r"(/?s>|/?INST\])"
@@ -31,25 +33,34 @@ def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _MARK, r"$1$2$3")
 
 
-def chat_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int = 512, target_role: str = "assistant") -> DataFrame:
+def estimated_tokens(text: Column) -> Column:
+    """About how many tokens a text has: four ASCII characters make one, each further UTF-8 byte of a character counts for two and a half.
+
+    So a Chinese character is one and a half tokens, as in vocabularies of bytes.
+    """
+    return F.ceil((2 * F.length(text) + 5 * (F.octet_length(text) - F.length(text))) / (2 * CHARS_PER_TOKEN))
+
+
+def chat_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int = 512, target_role: str = "assistant", tokens: Callable[[Column], Column] = estimated_tokens) -> DataFrame:
     """Training windows of conversations given as rows ``conv_id``, ``turn``, ``role``, ``text``.
 
     Returns ``conv_id``, ``window`` (rising within a conversation), ``text``,
     ``n_repeated`` (turns at its start that an earlier window has), ``loss`` (structs
     of the first character, from 0, and the one after the last, of each target). A
     window keeps within ``max_tokens`` unless a single turn or the system turn doesn't
-    leave room. Missing texts and roles count as empty; turns of equal number are
+    leave room. ``tokens`` counts the tokens of formatted turns; give one that uses the
+    model's tokenizer to keep the budget exactly. Missing texts and roles count as empty; turns of equal number are
     ordered by role and text; repeated rows are turns of their own; rows without a
     conversation id form one. The system turn is the first turn if that is its role.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     head = F.concat(F.lit("<s>[INST]"), _escaped(role), F.lit("[/INST]"))
     pieces = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), F.length(head).alias("head"), F.concat(head, _escaped(text), F.lit("</s>")).alias("piece"))
-    pieces = pieces.withColumn("tokens", F.ceil(F.length("piece") / CHARS_PER_TOKEN))
+    pieces = pieces.withColumn("tokens", F.greatest(tokens(F.col("piece")).cast("bigint"), F.lit(1)))
 
     conversation = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = conversation.rowsBetween(Window.unboundedPreceding, -1)
-    system = F.when(F.first("role").over(conversation) == "system", F.first("piece").over(conversation))
+    of_system = lambda column: F.when(F.first("role").over(conversation) == "system", F.first(column).over(conversation))
     placed = pieces.select(
         "conv_id",
         "role",
@@ -59,12 +70,21 @@ def chat_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int =
         F.row_number().over(conversation).alias("place"),
         F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"),
         F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)).alias("char_start"),
-        system.alias("system"),
+        of_system("piece").alias("system"),
+        F.coalesce(of_system("tokens"), F.lit(0)).alias("system_tokens"),
+    )
+    room = F.greatest(F.lit(max_tokens - history_tokens) - F.col("system_tokens"), F.lit(1))
+    # Turns within one stretch of three quarters of the room share a window. An eighth at either end
+    # is for a turn across the boundary; one that is too long for both neighbours has its own window.
+    stretch, spare = F.greatest(F.floor(room * 3 / 4), F.lit(1)), F.floor(room / 8)
+    stop = F.col("start") + F.col("tokens")
+    cell, last_cell = F.floor(F.col("start") / stretch), F.floor((stop - 1) / stretch)
+    window = (
+        F.when((cell == last_cell) | (stop - (cell + 1) * stretch <= spare), 2 * cell)
+        .when(last_cell * stretch - F.col("start") <= spare, 2 * last_cell)
+        .otherwise(2 * last_cell - 1)
     )
-    room = F.greatest(F.lit(max_tokens - history_tokens) - F.coalesce(F.ceil(F.length("system") / CHARS_PER_TOKEN), F.lit(0)), F.lit(1))
-    # Turns within one stretch of `room` tokens share a window; a turn across a boundary has its own.
-    cell, last_cell = F.floor(F.col("start") / room), F.floor((F.col("start") + F.col("tokens") - 1) / room)
-    windows = placed.withColumn("window", F.when(cell == last_cell, 2 * cell).otherwise(2 * last_cell - 1))
+    windows = placed.withColumn("window", window)
 
     # The first turn of a window carries what the window repeats: all turns before it that begin within the allowance.
     by_start = Window.partitionBy("conv_id").orderBy("start")

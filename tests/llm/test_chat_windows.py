@@ -6,7 +6,10 @@ import hashlib
 import random
 
 import pytest
+import tiktoken
+from pyspark.sql import functions as F
 
+from clickrank.llm.byte_bpe import PATTERN, read_ranks, vocabulary_path
 from clickrank.llm.chat_windows import CHARS_PER_TOKEN, chat_windows, read_turns, window_digests
 
 SCHEMA = "conv_id long, turn long, role string, text string, window string"
@@ -62,5 +65,30 @@ def test_history_fills_its_allowance(spark, system):
     assert seen == len(rows)
 
 
+def test_no_window_for_a_short_turn_alone(spark):
+    # Made-up turns of 100 tokens each.
+    rows = [(1, i, role, "x" * (400 - len(f"<s>[INST]{role}[/INST]</s>")), "x") for i, role in enumerate(["user", "assistant"] * 100)]
+    windows = chat_windows(spark.createDataFrame(rows, SCHEMA)).orderBy("window").select("n_repeated", "loss", read_turns(F.col("text")).alias("turns")).collect()
+    assert all(len(r.turns) - r.n_repeated >= 10 and r.loss for r in windows[:-1])
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_budget_in_tokens_of_a_vocabulary(spark, exact):
+    vocabulary = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary_path()), special_tokens={})
+    # A made-up conversation in Chinese.
+    bits = ["今天的天气很好", "我们一起去公园散步吧", "请问这个问题应该怎么解决", "首先需要检查网络连接", "然后重新启动电脑", "谢谢你的帮助", "这本书介绍了中国的历史", "他在上海工作了三年"]
+    rng = random.Random(5)
+    rows = [(1, i, role, "，".join(rng.choice(bits) for _ in range(rng.randrange(1, 40))) + "。", "x") for i, role in enumerate(["user", "assistant"] * 60)]
+
+    @F.udf("int")
+    def counted(text):
+        return len(vocabulary.encode_ordinary(text))
+
+    turns = spark.createDataFrame(rows, SCHEMA)
+    windows = (chat_windows(turns, tokens=counted) if exact else chat_windows(turns)).collect()
+    sizes = [len(vocabulary.encode_ordinary(r.text)) for r in windows]
+    assert max(sizes) <= 2048 and sum(sizes) > 1000 * len(sizes)
+
+
 def test_empty_table(spark):
     assert window_digests(chat_windows(spark.createDataFrame([], SCHEMA))).count() == 0

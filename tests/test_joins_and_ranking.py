@@ -90,6 +90,13 @@ def test_sort_by_user_is_text_order(spark):
     assert [r.uid for r in ranking.sort_by_user(df).collect()] == ["10", "100", "2", "20"]
 
 
+def test_large_lookups_are_joined_by_a_shuffle(spark):
+    fact, lookup = spark.range(5).toDF("uid"), spark.range(3).withColumnRenamed("id", "uid")
+    for joined in (joins.lookup_join(fact, lookup, "uid", lookup_small=False), fact.join(joins.bounded_broadcast(lookup, small=False), "uid")):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 3
+
+
 @pytest.fixture()
 def plain_shuffles(spark):
     """No automatic broadcasts and no merged partitions, as with tables too large for either."""

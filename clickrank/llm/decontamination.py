@@ -82,11 +82,13 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10
     found = keyed.join(F.broadcast(passages), "key", "left").withColumn("hit", F.coalesce(hit, F.lit(False))).filter(F.col("hit") | opens)
     span = F.struct(F.col("start").alias("first"), (F.col("start") + F.size("passage")).alias("stop"))
     first = opens & (F.col("way") == 0) if len(keys) > 1 else opens
-    report = found.groupBy("id", "digest").agg(
-        F.count_if(first).alias("copies"),
-        F.max(F.size("words")).cast("bigint").alias("n_words"),
-        _merged(F.sort_array(F.collect_set(F.when(F.col("hit"), span)))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("hit"), F.col("items")))))).alias("items"),
+    # The words stay behind: grouping would hold a whole text for each of its hits.
+    met = found.select("id", "digest", first.alias("first"), F.size("words").alias("size"), F.when(F.col("hit"), span).alias("span"), F.when(F.col("hit"), F.col("items")).alias("items"))
+    report = met.groupBy("id", "digest").agg(
+        F.count_if("first").alias("copies"),
+        F.max("size").cast("bigint").alias("n_words"),
+        _merged(F.sort_array(F.collect_set("span"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     return _counted(report, id_col)
 

@@ -63,6 +63,13 @@ def test_large_benchmarks_are_joined_without_shuffling_words(spark, monkeypatch)
     assert contamination_report(docs_df.limit(0), items_df).count() == 0
 
 
+def test_grouping_holds_no_words(spark):
+    _, _, docs_df, items_df = made_up(spark)
+    plan = contamination_report(docs_df, items_df)._jdf.queryExecution().optimizedPlan()
+    grouped = [str(node.children().apply(0).output()) for node in _nodes(plan) if node.nodeName() == "Aggregate" and "digest#" in str(node.output())]
+    assert grouped and not any("words#" in columns for columns in grouped)
+
+
 def _nodes(plan):
     children = plan.children()
     return [plan] + [node for i in range(children.size()) for node in _nodes(children.apply(i))]
